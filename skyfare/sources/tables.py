@@ -44,24 +44,26 @@ def _typed_column(df: DataFrame, name: str, target: T.DataType, passengers: bool
     return out.alias(name)
 
 
-def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+def _typed(df: DataFrame, schema: T.StructType, keep: tuple[str, ...]) -> DataFrame:
     return df.select(
-        *[_typed_column(df, f.name, f.dataType, f.name == "passengers") for f in schema.fields]
+        *keep,
+        *[_typed_column(df, f.name, f.dataType, f.name == "passengers") for f in schema.fields],
     )
 
 
-def typed_legs(raw_legs: DataFrame) -> DataFrame:
+def typed_legs(raw_legs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed flight legs: the columns of ``LEG_SCHEMA``, numbers parsed.
 
     ``passengers`` truncates toward zero (``"2.9"`` is 2); ``distance`` is a
     double; text that is not a number becomes NULL and the row stays.
+    Columns named in ``keep`` are carried in front unchanged.
     """
-    return _typed(raw_legs, LEG_SCHEMA)
+    return _typed(raw_legs, LEG_SCHEMA, keep)
 
 
-def typed_tickets(raw_tickets: DataFrame) -> DataFrame:
+def typed_tickets(raw_tickets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed tickets: the columns of ``TICKET_SCHEMA``, numbers parsed."""
-    return _typed(raw_tickets, TICKET_SCHEMA)
+    return _typed(raw_tickets, TICKET_SCHEMA, keep)
 
 
 def read_legs(spark: SparkSession, data_dir: str) -> DataFrame:
