@@ -36,7 +36,7 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
     out = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=repr)
 
 
 def assert_same_rows(spark_df, data_dir: str, sql: str, tol: float = 1e-6) -> None:
