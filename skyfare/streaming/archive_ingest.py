@@ -38,8 +38,17 @@ LISTING_SCHEMA = T.StructType(
 
 def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Archives landing in ``folder``, oldest first, as a binary-file stream."""
+    schema = T.StructType(
+        [
+            T.StructField("path", T.StringType(), False),
+            T.StructField("modificationTime", T.TimestampType(), False),
+            T.StructField("length", T.LongType(), False),
+            T.StructField("content", T.BinaryType(), True),
+        ]
+    )
     stream = (
         spark.readStream.format("binaryFile")
+        .schema(schema)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(folder)
@@ -90,6 +99,18 @@ def ingested_coupons(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out_dir}/coupons").drop("batch_id")
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("line_number", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Malformed lines set aside so far."""
-    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir}/quarantine").drop("batch_id")
