@@ -10,9 +10,8 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,19 +117,29 @@ def _load_tuned(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFram
         search = spark.read.schema(SR.SEARCH_SCHEMA).parquet(f"{base}/search")
         search.limit(1).collect()
         return PipelineModel.load(f"{base}/model"), search
-    except (AnalysisException, Exception):
+    except Exception:
+        # Nothing saved yet, or a save that did not complete.
         return None
 
 
+def content_tag(rows: DataFrame) -> str:
+    """Order-independent fingerprint of a table's rows (count and hash sum)."""
+    n, h = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{n}:{h}".encode("utf-8")).hexdigest()[:12]
+
+
 def tuned_model(spark: SparkSession, train: DataFrame, base: str, seed: int = DEFAULT_SEED,
                 n_iter: int = SR.DEFAULT_ITERATIONS, folds: int = SR.DEFAULT_FOLDS,
                 reuse: bool = True) -> tuple[PipelineModel, DataFrame]:
     """Tune on ``train`` and save model and search table under ``base``.
 
-    With ``reuse``, a model already saved there is loaded instead.  The
-    search table is written after the model, so its presence marks a
+    The save is keyed by a fingerprint of the training rows, so a model is
+    reused only for exactly the rows it was tuned on.  With ``reuse``, a
+    model already saved for these rows is loaded instead of tuning again.
+    The search table is written after the model, so its presence marks a
     complete save.
     """
+    base = f"{base}/tuned-{content_tag(train)}"
     if reuse:
         loaded = _load_tuned(spark, base)
         if loaded is not None:
@@ -143,7 +152,11 @@ def tuned_model(spark: SparkSession, train: DataFrame, base: str, seed: int = DE
 
 def model_base(spark: SparkSession, data_dir: str, seed: int, out_root: str | None = None,
                name: str = "model") -> str:
-    tag = _fingerprint(seed=seed, n_iter=SR.DEFAULT_ITERATIONS, folds=SR.DEFAULT_FOLDS, name=name)
+    """Folder of the split, model and predictions of one data folder and configuration."""
+    from skyfare import __version__
+
+    tag = _fingerprint(seed=seed, n_iter=SR.DEFAULT_ITERATIONS, folds=SR.DEFAULT_FOLDS, name=name,
+                       version=__version__)
     return table_location(spark, data_dir, f"{name}-{tag}", out_root)
 
 
@@ -201,7 +214,7 @@ def batch_score_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     segments = fare_segments_job(spark, data_dir, out_root)
     train, _ = _stage_split(spark, segments, base, seed)
     tuned_model(spark, train, base, seed)
-    model = PipelineModel.load(f"{base}/model")
+    model = PipelineModel.load(f"{base}/tuned-{content_tag(train)}/model")
     write_stage(FR.batch_score(model, segments), f"{base}/predictions_all")
     return read_stage(spark, f"{base}/predictions_all", PREDICTION_SCHEMA)
 
