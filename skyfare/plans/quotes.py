@@ -97,3 +97,51 @@ SELECT request_id, req.itinerary,
             WHEN routes.price IS NULL THEN 'no_price' ELSE 'ok' END AS status
 FROM req LEFT JOIN routes ON req.itinerary = routes.itinerary
 """
+
+
+def route_fare_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter-over-quarter change of the weighted segment fare per route."""
+    from skyfare.operators.trends import route_fare_trend
+
+    return route_fare_trend(segments_frame(spark, data_dir))
+
+
+def carrier_route_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reporting carrier's share of a route's passengers per quarter."""
+    from skyfare.operators.trends import carrier_route_share
+
+    return carrier_route_share(segments_frame(spark, data_dir))
+
+
+ROUTE_FARE_TREND_SQL = """
+WITH q AS (
+  SELECT itinerary, quarter, sum(passengers) AS passengers,
+         CASE WHEN sum(CASE WHEN avg_fare IS NOT NULL THEN passengers END) <> 0
+              THEN sum(CASE WHEN avg_fare IS NOT NULL AND passengers IS NOT NULL THEN avg_fare * passengers END)
+                   / sum(CASE WHEN avg_fare IS NOT NULL THEN passengers END) END AS weighted_fare
+  FROM (""" + FARE_SEGMENTS_SQL + """) s WHERE quarter IS NOT NULL GROUP BY itinerary, quarter
+)
+SELECT itinerary, quarter, passengers, weighted_fare,
+       lag(quarter) OVER (PARTITION BY itinerary ORDER BY quarter) AS prev_quarter,
+       weighted_fare - lag(weighted_fare) OVER (PARTITION BY itinerary ORDER BY quarter) AS change,
+       CASE WHEN lag(weighted_fare) OVER (PARTITION BY itinerary ORDER BY quarter) <> 0
+            THEN (weighted_fare - lag(weighted_fare) OVER (PARTITION BY itinerary ORDER BY quarter))
+                 / lag(weighted_fare) OVER (PARTITION BY itinerary ORDER BY quarter) * 100 END AS change_pct
+FROM q
+"""
+
+CARRIER_ROUTE_SHARE_SQL = """
+WITH c AS (
+  SELECT itinerary, quarter, rp_carrier, sum(passengers) AS passengers,
+         CASE WHEN sum(CASE WHEN avg_fare IS NOT NULL THEN passengers END) <> 0
+              THEN sum(CASE WHEN avg_fare IS NOT NULL AND passengers IS NOT NULL THEN avg_fare * passengers END)
+                   / sum(CASE WHEN avg_fare IS NOT NULL THEN passengers END) END AS weighted_fare
+  FROM (""" + FARE_SEGMENTS_SQL + """) s GROUP BY itinerary, quarter, rp_carrier
+)
+SELECT itinerary, quarter, rp_carrier, passengers, weighted_fare,
+       CASE WHEN sum(passengers) OVER (PARTITION BY itinerary, quarter) <> 0
+            THEN passengers / sum(passengers) OVER (PARTITION BY itinerary, quarter) END AS share,
+       CAST(row_number() OVER (PARTITION BY itinerary, quarter
+                               ORDER BY passengers DESC NULLS LAST, rp_carrier ASC NULLS LAST) AS INTEGER) AS rank
+FROM c
+"""

@@ -42,6 +42,8 @@ def test_weighted_price_guards(spark):
     ("request_normalize_job", "NORMALIZED_REQUESTS_SQL"),
     ("route_coverage_job", "ROUTE_COVERAGE_SQL"),
     ("route_quotes_job", "ROUTE_QUOTES_SQL"),
+    ("route_fare_trend_job", "ROUTE_FARE_TREND_SQL"),
+    ("carrier_route_share_job", "CARRIER_ROUTE_SHARE_SQL"),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
