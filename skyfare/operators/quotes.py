@@ -122,3 +122,18 @@ def route_coverage(segments: DataFrame, requests: DataFrame) -> DataFrame:
     return asked.join(known, "itinerary", "left").select(
         "itinerary", "requests", F.coalesce(F.col("_known"), F.lit(False)).alias("covered")
     )
+
+
+def route_filter(priced: DataFrame, routes: DataFrame) -> DataFrame:
+    """Rows of ``priced`` whose route is one of ``routes`` (a left semi join).
+
+    ``routes`` needs an ``itinerary`` column; it may be a table of requests.
+    The semi join never multiplies rows, however often a route is asked for.
+    """
+    return priced.join(routes.select("itinerary").where(F.col("itinerary").isNotNull()), "itinerary", "left_semi")
+
+
+def uncovered_requests(requests: DataFrame, priced: DataFrame) -> DataFrame:
+    """Valid requests whose route has no priced row (a left anti join)."""
+    asked = normalized_requests(requests).where(F.col("status") == "ok")
+    return asked.join(priced.select("itinerary"), "itinerary", "left_anti")

@@ -99,6 +99,12 @@ FROM req LEFT JOIN routes ON req.itinerary = routes.itinerary
 """
 
 
+def requested_route_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of the routes that valid fare requests ask for: the rows quotes use."""
+    asked = Q.normalized_requests(read_table(spark, data_dir, "fare_requests")).where(F.col("status") == "ok")
+    return Q.route_filter(segments_frame(spark, data_dir), asked)
+
+
 def route_fare_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter-over-quarter change of the weighted segment fare per route."""
     from skyfare.operators.trends import route_fare_trend
@@ -113,6 +119,11 @@ def carrier_route_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return carrier_route_share(segments_frame(spark, data_dir))
 
 
+REQUESTED_ROUTE_SEGMENTS_SQL = """
+SELECT * FROM (""" + FARE_SEGMENTS_SQL + """) s
+WHERE itinerary IN (SELECT itinerary FROM (""" + NORMALIZED_REQUESTS_SQL + """) r WHERE status = 'ok')
+"""
+
 ROUTE_FARE_TREND_SQL = """
 WITH q AS (
   SELECT itinerary, quarter, sum(passengers) AS passengers,

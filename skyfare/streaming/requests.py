@@ -36,9 +36,12 @@ def route_prices(prices: DataFrame, price: str = "price") -> DataFrame:
     )
 
 
-def quote_stream(requests_stream: DataFrame, prices: DataFrame, price: str = "price") -> DataFrame:
-    """Quotes for streamed requests against static segment prices (stream-static join)."""
-    joined = distinct_requests(requests_stream).join(route_prices(prices, price), "itinerary", "left")
+def quote_stream(requests_stream: DataFrame, routes: DataFrame) -> DataFrame:
+    """Quotes for streamed requests against a static per-route price table.
+
+    ``routes`` comes from :func:`route_prices`; the join is stream-static.
+    """
+    joined = distinct_requests(requests_stream).join(routes, "itinerary", "left")
     status = (
         F.when(F.col("status") == "invalid", F.lit("invalid"))
         .when(F.col("_known").isNull(), F.lit("not_found"))
@@ -55,9 +58,16 @@ def quote_stream(requests_stream: DataFrame, prices: DataFrame, price: str = "pr
 
 def start_quote_stream(requests_stream: DataFrame, prices: DataFrame, out_dir: str, checkpoint: str,
                        price: str = "price", available_now: bool = True) -> StreamingQuery:
-    """Append quotes to a Parquet table; the file sink's log makes it exactly-once."""
+    """Append quotes to a Parquet table; the file sink's log makes it exactly-once.
+
+    Route prices are aggregated once and stored beside the checkpoint, so each
+    micro-batch joins the small per-route table.
+    """
+    spark = requests_stream.sparkSession
+    routes_path = f"{checkpoint}_route_prices"
+    route_prices(prices, price).write.mode("overwrite").parquet(routes_path)
     writer = (
-        quote_stream(requests_stream, prices, price)
+        quote_stream(requests_stream, spark.read.parquet(routes_path))
         .writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)

@@ -6,7 +6,8 @@ the leg with the lowest ``seq_num`` (then lowest fare) and aggregates those
 kept legs.  A later leg can displace the kept one, so the stream keeps the
 current choice per itinerary as state and emits *changes*:
 
-1. Each leg joins the lowest fare of its itinerary (a stream-static join).
+1. Each leg joins the lowest fare of its itinerary (a stream-static join
+   against a per-itinerary fare table written once when the stream starts).
 2. ``applyInPandasWithState``, keyed by itinerary, keeps the best leg seen.
    When a batch improves it, the state emits a retraction of the old leg
    (sign -1) and an insertion of the new one (sign +1); repeats and worse
@@ -39,6 +40,7 @@ from skyfare.functions.numbers import money_round_half_up
 from skyfare.operators.legs import eligible_legs, lowest_fares
 from skyfare.operators.segments import FARE_BAND_HIGH, FARE_BAND_LOW
 from skyfare.schemas import SEGMENT_KEYS, SEGMENT_SCHEMA
+from skyfare.sources.stage import write_stage
 from skyfare.sources.tables import typed_legs
 
 # Exact type of fare sums: a fare has at most six decimals.
@@ -182,7 +184,10 @@ def start_segment_stream(legs_stream: DataFrame, tickets: DataFrame, out_dir: st
                          available_now: bool = True) -> StreamingQuery:
     """Start maintaining segment totals under ``out_dir`` from a stream of raw legs."""
     spark = legs_stream.sparkSession
-    fares = lowest_fares(tickets)
+    # The static side is reduced once and stored, so micro-batches join a small
+    # table instead of re-aggregating every ticket on each trigger.
+    write_stage(lowest_fares(tickets), f"{out_dir}/fares")
+    fares = spark.read.parquet(f"{out_dir}/fares")
     totals_dir = f"{out_dir}/totals"
 
     def apply_changes(changes: DataFrame, batch_id: int) -> None:

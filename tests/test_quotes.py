@@ -43,6 +43,7 @@ def test_weighted_price_guards(spark):
     ("route_coverage_job", "ROUTE_COVERAGE_SQL"),
     ("route_quotes_job", "ROUTE_QUOTES_SQL"),
     ("route_fare_trend_job", "ROUTE_FARE_TREND_SQL"),
+    ("requested_route_segments_job", "REQUESTED_ROUTE_SEGMENTS_SQL"),
     ("carrier_route_share_job", "CARRIER_ROUTE_SHARE_SQL"),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -54,3 +55,14 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
 def test_one_answer_per_request(spark, odd):
     quotes = PQ.route_quotes_job(spark, odd)
     assert quotes.count() == quotes.select("request_id").distinct().count()
+
+
+def test_route_filter_and_uncovered_requests(spark):
+    legs, tickets = golden.raw_tables(spark)
+    segs = S.fare_segments(typed_legs(legs), typed_tickets(tickets))
+    requests = spark.createDataFrame([(r[0], r[1]) for r in golden.REQUESTS], "request_id long, request string")
+    asked = Q.normalized_requests(requests).where("status = 'ok'")
+    kept = Q.route_filter(segs, asked)
+    assert sorted(r.itinerary for r in kept.collect()) == ["JFK_LAX", "JFK_LAX", "ORD_DEN", "SEA_SLC"]
+    missing = {r.request_id for r in Q.uncovered_requests(requests, segs).collect()}
+    assert missing == {3, 4, 10, 12}
