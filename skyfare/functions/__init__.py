@@ -8,7 +8,7 @@ from skyfare.functions.numbers import (
     to_double,
     to_integral,
 )
-from skyfare.functions.routes import normalize_request, request_tokens, route_key
+from skyfare.functions.routes import normalize_request, request_tokens, route_from_tokens, route_key
 
 __all__ = [
     "money_round_half_even",
@@ -16,6 +16,7 @@ __all__ = [
     "normalize_request",
     "number_text",
     "request_tokens",
+    "route_from_tokens",
     "route_key",
     "to_count",
     "to_double",

@@ -27,14 +27,18 @@ def request_tokens(text: Column | str) -> Column:
     return F.filter(F.split(col, UNICODE_SPACE_RUN), lambda t: F.length(t) > 0)
 
 
+def route_from_tokens(tokens: Column | str) -> Column:
+    """Route key from request tokens: exactly two, upper-cased; else NULL."""
+    t = F.col(tokens) if isinstance(tokens, str) else tokens
+    return F.when(F.size(t) == 2, F.concat(F.upper(t[0]), F.lit("_"), F.upper(t[1])))
+
+
 def normalize_request(text: Column | str) -> Column:
     """Route key of a request such as ``" jfk\\tLAX "``, or NULL if invalid.
 
     Exactly two tokens are required.  Both are upper-cased with Unicode rules
-    and nothing else is folded, so full-width letters stay full-width.
+    and nothing else is folded, so full-width letters stay full-width.  When
+    the key feeds several columns, select :func:`request_tokens` once and
+    apply :func:`route_from_tokens`, so the split runs once per row.
     """
-    tokens = request_tokens(text)
-    return F.when(
-        F.size(tokens) == 2,
-        F.concat(F.upper(tokens[0]), F.lit("_"), F.upper(tokens[1])),
-    )
+    return route_from_tokens(request_tokens(text))

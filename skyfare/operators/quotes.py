@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfare.functions.numbers import money_round_half_even
-from skyfare.functions.routes import normalize_request
+from skyfare.functions.routes import request_tokens, route_from_tokens
 
 
 def _both_present(price: str, weight: str) -> Column:
@@ -69,15 +69,20 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
 
     Re-delivered copies of a request are identical, so one of them is kept.
     """
-    itinerary = normalize_request("request")
-    return (
-        requests.select("request_id", "request")
-        .dropDuplicates(["request_id"])
-        .select(
-            "request_id",
-            itinerary.alias("itinerary"),
-            F.when(itinerary.isNull(), F.lit("invalid")).otherwise(F.lit("ok")).alias("status"),
-        )
+    return with_route_status(requests.select("request_id", "request").dropDuplicates(["request_id"]))
+
+
+def with_route_status(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``request_id``, ``itinerary`` and ``status`` of request rows (plus ``keep``).
+
+    The text is split once into tokens in its own projection; the key and
+    the status are derived from that column.
+    """
+    tokens = requests.select("request_id", *keep, request_tokens("request").alias("_tokens"))
+    keyed = tokens.select("request_id", *keep, route_from_tokens("_tokens").alias("itinerary"))
+    return keyed.select(
+        "request_id", *keep, "itinerary",
+        F.when(F.col("itinerary").isNull(), F.lit("invalid")).otherwise(F.lit("ok")).alias("status"),
     )
 
 

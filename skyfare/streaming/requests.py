@@ -14,19 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyfare.functions.numbers import money_round_half_even
-from skyfare.functions.routes import normalize_request
-from skyfare.operators.quotes import weighted_price_aggs
+from skyfare.operators.quotes import weighted_price_aggs, with_route_status
 
 
 def distinct_requests(requests_stream: DataFrame) -> DataFrame:
     """Requests with re-delivered copies removed, normalized to route keys."""
-    itinerary = normalize_request("request")
-    return requests_stream.dropDuplicates(["request_id"]).select(
-        "request_id",
-        "requested_at",
-        itinerary.alias("itinerary"),
-        F.when(itinerary.isNull(), F.lit("invalid")).otherwise(F.lit("ok")).alias("status"),
-    )
+    return with_route_status(requests_stream.dropDuplicates(["request_id"]), keep=("requested_at",))
 
 
 def route_prices(prices: DataFrame, price: str = "price") -> DataFrame:
