@@ -70,38 +70,43 @@ DELTA_SCHEMA = T.StructType(
 KEPT_NAMES = [n for n, _ in KEPT_FIELDS]
 
 
+def _clean(v):
+    """A pandas cell as a plain Python value, with NaN read as NULL."""
+    if v is None or (isinstance(v, float) and v != v):
+        return None
+    return v.item() if hasattr(v, "item") else v
+
+
 def _order_key(row: tuple) -> tuple:
     # NULLs sort first inside each field, matching Spark's struct ordering.
-    return tuple((v is not None and not (isinstance(v, float) and pd.isna(v)), v if v is not None else 0)
-                 for v in row)
+    return tuple((v is not None, v if v is not None else 0) for v in row)
 
 
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and pd.isna(v):
-        return None
-    return v.item() if hasattr(v, "item") else v
+OUTPUT_NAMES = DELTA_SCHEMA.fieldNames()
 
 
 def keep_best_leg(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Stateful step per itinerary: keep the best leg, emit retract/insert on change."""
-    best = None
+    """Stateful step per itinerary: keep the best leg, emit retract/insert on change.
+
+    Groups hold a few rows, so the per-call cost is in pandas overhead: the
+    rows are read as plain column lists and the output is built from a dict
+    of lists, which keeps a call well under a millisecond.
+    """
+    best, best_key = None, None
     for pdf in batches:
-        for row in pdf[KEPT_NAMES].itertuples(index=False, name=None):
+        columns = [pdf[c].tolist() for c in KEPT_NAMES]
+        for row in zip(*columns):
             cand = tuple(_clean(v) for v in row)
-            if best is None or _order_key(cand) < _order_key(best):
-                best = cand
-    old = tuple(state.get) if state.exists else None
-    if best is None or (old is not None and _order_key(old) <= _order_key(best)):
+            cand_key = _order_key(cand)
+            if best is None or cand_key < best_key:
+                best, best_key = cand, cand_key
+    old = tuple(_clean(v) for v in state.get) if state.exists else None
+    if best is None or (old is not None and _order_key(old) <= best_key):
         return
     state.update(best)
     itin = _clean(key[0])
-    rows = []
-    if old is not None:
-        rows.append((itin, -1, *old))
-    rows.append((itin, 1, *best))
-    yield pd.DataFrame(rows, columns=DELTA_SCHEMA.fieldNames())
+    rows = ([(itin, -1, *old)] if old is not None else []) + [(itin, 1, *best)]
+    yield pd.DataFrame({name: [r[k] for r in rows] for k, name in enumerate(OUTPUT_NAMES)})
 
 
 def leg_changes(legs_stream: DataFrame, fares: DataFrame) -> DataFrame:
