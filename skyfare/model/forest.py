@@ -74,6 +74,16 @@ def rmse(scored: DataFrame, prediction: str = "prediction", label: str = LABEL)
     return scored.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def error_by_route(scored: DataFrame, prediction: str = "prediction", label: str = LABEL) -> DataFrame:
+    """Per (itinerary, rp_carrier): rows ``n``, ``rmse`` and ``bias`` (mean of prediction minus label)."""
+    err = F.col(prediction) - F.col(label)
+    return scored.groupBy("itinerary", "rp_carrier").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("bias"),
+    )
+
+
 def mean_predictor_rmse(segments: DataFrame, label: str = LABEL) -> DataFrame:
     """Baseline predicting every row by the mean label: rows, mean, rmse, neg_rmse.
 

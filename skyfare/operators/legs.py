@@ -1,6 +1,6 @@
 """Leg and ticket preparation, the leg-to-fare join and per-itinerary dedup.
 
-Semantics kept from the survey pipeline:
+Semantics of the legs and fares:
 
 * A ticket's fare is ``fare_per_mile * distance`` over the *whole* ticket,
   while the route and leg distance come from *one* leg.  A round trip A-B-A is

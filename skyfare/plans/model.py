@@ -206,6 +206,20 @@ def holdout_rmse_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     )
 
 
+def holdout_error_by_route_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                               out_root: str | None = None) -> DataFrame:
+    """Tuned model's holdout error per route and reporting carrier.
+
+    Per (itinerary, rp_carrier): holdout segments ``n``, ``rmse`` and ``bias``
+    (mean of price minus avg_fare), to show where the model prices badly.
+    Uses the saved tuned model when one matches the training rows.
+    """
+    base = model_base(spark, data_dir, seed, out_root)
+    train, holdout = _stage_split(spark, fare_segments_job(spark, data_dir, out_root), base, seed)
+    model, _ = tuned_model(spark, train, base, seed)
+    return FR.error_by_route(model.transform(holdout))
+
+
 def batch_score_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                     out_root: str | None = None) -> DataFrame:
     """Price every segment with the saved tuned model, loaded from storage."""

@@ -142,3 +142,13 @@ def test_sampled_settings_are_distinct_grid_points():
     settings = SR.sample_settings(32, 42)
     assert len(set(settings)) == 32 and set(settings) <= set(SR.search_grid())
     assert settings == SR.sample_settings(32, 42)
+
+
+def test_error_by_route_adds_up_to_overall(fitted):
+    _, holdout, model, _ = fitted
+    scored = model.transform(holdout)
+    by_route = FR.error_by_route(scored)
+    overall = FR.rmse(scored).first()
+    n, sse = by_route.select(F.sum("n"), F.sum(F.col("rmse") ** 2 * F.col("n"))).first()
+    assert n == overall.rows
+    assert math.sqrt(sse / n) == pytest.approx(overall.rmse, rel=1e-9)
