@@ -23,7 +23,7 @@ from skyfare.model import split as SP
 from skyfare.operators import quotes as Q
 from skyfare.schemas import LABEL, NUMERIC_FEATURES, PREDICTION_SCHEMA, SEGMENT_KEYS, SEGMENT_SCHEMA
 from skyfare.sources.stage import read_stage, write_stage
-from skyfare.plans.segments import fare_segments_job
+from skyfare.plans.segments import FARE_SEGMENTS_SQL, fare_segments_job
 from skyfare.sources.tables import read_table
 from skyfare.workspace import table_location
 
@@ -244,3 +244,19 @@ def archive_to_quotes_job(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     write_stage(FR.batch_score(model, holdout), f"{base}/predictions")
     predictions = read_stage(spark, f"{base}/predictions", PREDICTION_SCHEMA)
     return Q.route_quotes(predictions, read_table(spark, data_dir, "fare_requests"), price="price")
+
+
+# Reference SQL (DuckDB dialect): categories of the segments with their
+# code-point positions.
+CATEGORY_VOCABULARY_SQL = """
+WITH s AS (""" + FARE_SEGMENTS_SQL + """),
+c AS (
+  SELECT 'itinerary' AS feature, coalesce(itinerary, 'missing_value') AS category FROM s
+  UNION ALL SELECT 'rp_carrier', coalesce(rp_carrier, 'missing_value') FROM s
+  UNION ALL SELECT 'fare_class', coalesce(fare_class, 'missing_value') FROM s
+)
+SELECT feature, category,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY CAST(category AS BLOB)) - 1 AS INTEGER) AS position,
+       rows
+FROM (SELECT feature, category, count(*) AS rows FROM c GROUP BY feature, category)
+"""

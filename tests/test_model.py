@@ -152,3 +152,21 @@ def test_error_by_route_adds_up_to_overall(fitted):
     n, sse = by_route.select(F.sum("n"), F.sum(F.col("rmse") ** 2 * F.col("n"))).first()
     assert n == overall.rows
     assert math.sqrt(sse / n) == pytest.approx(overall.rmse, rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_category_vocabulary_matches_reference_sql(spark, data_root, folder):
+    from skyfare.plans import model as PM
+    from tests.oracle import assert_same_rows
+
+    data = f"{data_root}/{folder}"
+    # Many sorted partitions, so ranks must be stitched across them.
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        vocabulary = PM.category_vocabulary_job(spark, data)
+        assert vocabulary.select(F.spark_partition_id()).distinct().count() > 1
+        assert_same_rows(vocabulary, data, PM.CATEGORY_VOCABULARY_SQL)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
