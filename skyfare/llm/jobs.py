@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfare.llm import decontamination, near_duplicates, packing, secret_scan, token_count
+from skyfare.llm import decontamination, near_duplicates, packing, repeated_passages, secret_scan, token_count
 from skyfare.sources.tables import read_table
 
 
@@ -35,3 +35,8 @@ def document_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed 4,096."""
     model = token_count.read_vocabulary("piece_bpe_32k.model")
     return token_count.count_tokens(read_table(spark, data_dir, "documents"), model)
+
+
+def kept_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier ones have."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept_text")

@@ -37,7 +37,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, count: int) -> np.ndarray:
     """base^0, base^1, ... modulo 2^64, ``count`` of them."""
-    return _powers(base, max(BLOCK, 1 << count.bit_length()))[:count]
+    return _powers(base, max(BLOCK, 1 << int(count).bit_length()))[:count]
 
 
 def mixed(code: np.ndarray) -> np.ndarray:
@@ -91,7 +91,7 @@ def words_of(texts: pa.Array, gap: np.ndarray = WHITE_SPACE) -> Words:
         j = max(i + 1, int(np.searchsorted(start, start[i] + BLOCK)))
         low, high = start[i], stop[j - 1]
         total = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(BYTE_VALUE[data[low:high]] * powers(BYTE_BASE, int(high - low)), out=total[1:])
+        np.cumsum(BYTE_VALUE[data[low:high]] * powers(BYTE_BASE, high - low), out=total[1:])
         code[i:j] = total[stop[i:j] - low] - total[start[i:j] - low]
         code[i:j] *= powers(pow(BYTE_BASE, -1, 1 << 64), high - low)[start[i:j] - low]
         i = j
