@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyfare.llm import decontamination, near_duplicates, packing, repeated_passages, secret_scan, token_count
+from skyfare.llm import (
+    decontamination,
+    line_rules,
+    near_duplicates,
+    packing,
+    repeated_passages,
+    secret_scan,
+    text_quality,
+    token_count,
+    toxicity,
+)
+from skyfare.llm.labelled import fold_of
 from skyfare.sources.tables import read_table
 
 
@@ -40,3 +52,26 @@ def document_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def kept_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that earlier ones have."""
     return repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def document_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; one fold in four is kept out of the fit."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold_of(F.col("doc_id"), 4) == 2
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
+
+
+def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; one fold in five is kept out of the fit."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold_of(F.col("doc_id"), 5) == 0
+    model = text_quality.fit_quality(docs, labels.where(~held_out))
+    return text_quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_line_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether its lines are mostly content."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return line_rules.judge_lines(docs, line_rules.fit_lines(docs, labels))
