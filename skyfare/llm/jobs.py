@@ -15,6 +15,7 @@ from skyfare.llm import (
     text_quality,
     token_count,
     toxicity,
+    web_archive,
 )
 from skyfare.llm.labelled import fold_of
 from skyfare.sources.tables import read_table
@@ -75,3 +76,14 @@ def document_line_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether its lines are mostly content."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     return line_rules.judge_lines(docs, line_rules.fit_lines(docs, labels))
+
+
+def archived_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its archive holds it, in the order of the capture index.
+
+    The pages have no capture time; their numbers, as seconds, stand in for it.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    return web_archive.archive_pages(pages, F.timestamp_seconds("page_id")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "history_order", "archive"
+    )
