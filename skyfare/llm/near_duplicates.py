@@ -9,10 +9,11 @@ document key.
 2. BagMinHash signatures are cut into bands; equal bands share a bucket.
 3. In each bucket, members are compared with one of them, exactly, by the
    shingles they share.  That joins most of a large group at once.
-4. This is repeated with other members while buckets still hold many pairs from
-   different classes; then all such pairs that are left are compared.  Pairs
-   inside one class cannot change it and are never formed, so groups of any
-   size cost little, and no link between different classes is lost.
+4. This is repeated with other members.  Where a bucket still holds several
+   classes, all members of different classes are then compared: in small buckets
+   pair by pair, in large ones block by block inside a task, which returns only
+   the links that join classes.  So no link between classes is lost, and no list
+   of all pairs of a large group is ever made.
 
 Words are runs of letters and digits in lower case.  Texts of fewer than five
 words are one shingle.  Missing texts and texts without words are copies of
@@ -30,15 +31,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfare.llm.decontamination import normal_words
-from skyfare.llm.tables import saved, text_chunks, texts_of
+from skyfare.llm.tables import likely_among, saved, text_chunks, texts_of
 from skyfare.llm.weighted_minhash import bag_signatures
 from skyfare.llm.word_codes import RUN_BASES, Words, mixed, run_codes
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: At similarity 0.8 a pair shares no bucket in 7 of 10,000 cases.
 BANDS, ROWS_PER_BAND = 24, 6
-#: Leader rounds end when the open pairs are no more than this many times the bucket members.
-PAIRS_PER_MEMBER, MOST_ROUNDS = 2, 6
+LEADER_ROUNDS = 2
+#: Members of a bucket whose pairs are listed; larger buckets are compared in blocks of BLOCK members.
+LISTED_MEMBERS, BLOCK, COLUMNS = 24, 1024, 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,6 +101,53 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sides.where(shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _links_in_block(members: pa.Table) -> pa.Table:
+    """Links (a, b) between similar members of different labels, as few as connect the same labels."""
+    sets, label = members.column("shingles").combine_chunks(), members.column("label").to_pylist()
+    size = sets.value_lengths().to_numpy()
+    code, column, count = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(size)), size)
+    number = np.cumsum(count > 1) - 1
+    column, row = number[column[count[column] > 1]], row[count[column] > 1]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    shared = np.zeros((len(size), len(size)), np.float32)
+    for start in range(0, int(number[-1]) + 1 if len(number) else 0, COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        part = np.zeros((len(size), COLUMNS), np.float32)
+        part[row[low:high], column[low:high] - start] = 1
+        shared += part @ part.T
+    similar = np.triu(shared >= SIMILARITY * (size[:, None] + size - shared), 1)
+    root = {x: x for x in label}
+
+    def top(x: object) -> object:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    links = []
+    for i, j in np.argwhere(similar).tolist():
+        a, b = top(label[i]), top(label[j])
+        if a != b:
+            root[a] = b
+            links.append((i, j))
+    node = members.column("node").combine_chunks()
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table([node.take(pa.array(ends[:, 0])), node.take(pa.array(ends[:, 1]))], ["a", "b"])
+
+
+def _links_in_large(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare the members of large buckets (with their count ``n``) in pairs of blocks."""
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    dealt = dealt.select(
+        "bucket", "node", "label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    )
+    kind = members.schema["node"].dataType.simpleString()
+    return dealt.join(sets, "node").groupBy("bucket", "low", "high").applyInArrow(_links_in_block, f"a {kind}, b {kind}")
+
+
 def joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Labels (node, label) after joining the classes that ``links`` (a, b) connect.
 
@@ -141,35 +190,30 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = saved(placed.join(saved(shared.select("bucket"), "shared"), "bucket"), "members")
     nodes = saved(members.select("node").distinct(), "nodes")
-    chosen = texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
-    chosen = chosen.select("doc_id", "text")
+    chosen = likely_among(texts, nodes.withColumnRenamed("node", "doc_id"))
     sets = saved(chosen.mapInArrow(_shingle_sets, f"node {key}, shingles array<int>"), "shingles")
     labels = nodes.withColumn("label", F.col("node"))
 
     size_fits = F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
-    total = members.count()
-    for turn in range(MOST_ROUNDS + 1):
+    for turn in range(LEADER_ROUNDS + 1):
         labelled = members.join(labels, "node")
-        classes = labelled.groupBy("bucket", "label").count().groupBy("bucket")
-        counts = classes.agg(F.sum("count").alias("n"), F.sum(F.expr("double(count) * count")).alias("within"))
-        open_buckets = saved(counts.where("double(n) * n > within"), "open")
-        labelled = saved(labelled.join(open_buckets.select("bucket"), "bucket"), "labelled")
-        open_pairs = open_buckets.agg(F.sum(F.expr("(double(n) * n - within) / 2"))).first()[0] or 0
-        if not open_pairs:
-            break
-        last = turn == MOST_ROUNDS or open_pairs <= PAIRS_PER_MEMBER * total
+        classes = labelled.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        several = saved(classes.where("low < high").select("bucket", "n"), "several")
+        labelled = saved(labelled.join(several, "bucket"), "labelled")
         other = labelled.select(
             "bucket", F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("label").alias("other_label")
         )
-        if not last:
+        if turn < LEADER_ROUNDS:
             order = F.struct(F.xxhash64("b", F.lit(turn)).alias("o"), "b", "other_size", "other_label")
-            other = saved(other.groupBy("bucket").agg(F.min(order).alias("first")).select("bucket", "first.*"), "leaders")
-        different = F.col("label") < F.col("other_label") if last else F.col("label") != F.col("other_label")
-        pairs = labelled.join(other, "bucket").where(different & size_fits)
-        pairs = saved(pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct(), "pairs")
-        labels = joined_labels(labels, saved(_similar(pairs, sets), "similar"))
-        if last:
-            break
+            other = other.groupBy("bucket").agg(F.min(order).alias("first")).select("bucket", "first.*")
+            pairs = labelled.join(saved(other, "leaders"), "bucket").where("label <> other_label")
+        else:
+            pairs = labelled.where(F.col("n") <= LISTED_MEMBERS).join(other, "bucket").where("label < other_label")
+        pairs = pairs.where(size_fits).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+        links = _similar(saved(pairs, "pairs"), sets)
+        if turn == LEADER_ROUNDS:
+            links = links.union(_links_in_large(labelled.where(F.col("n") > LISTED_MEMBERS), sets))
+        labels = joined_labels(labels, saved(links, "similar"))
     named = heads.withColumnRenamed("doc_id", "node").join(labels, "node", "left")
     named = saved(named.select(*same, F.coalesce("label", "node").alias("class")), "named")
     classed = sketches.join(named, same, "left").withColumn("class_id", F.coalesce("class", "doc_id"))

@@ -69,3 +69,23 @@ def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20) -> Iter
             stop = max(start + 1, int(np.searchsorted(size, base + limit, "right")))
             yield batch.slice(start, stop - start)
             start, base = stop, int(size[stop - 1])
+
+
+#: Bits of the filter that ``likely_among`` broadcasts: 8 MB at any size of the tables.
+FILTER_BITS = 1 << 26
+
+
+def likely_among(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``keys``, and a few others.
+
+    A bitmap of hashed keys of fixed size goes to every executor, so texts that
+    are not asked for need not be shuffled.  With very many keys it lets more
+    rows through; a join afterwards is exact in any case.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    placed = docs.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "part")
+    return placed.where(byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0).select(docs.columns)
