@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Digits with an optional sign, point and exponent; a cast alone would also take "1d" and "NaN".
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def number_text(col: Column) -> Column:
     """Text of a number with surrounding white space removed."""
     return F.trim(col.cast("string"))
@@ -29,7 +33,8 @@ def to_double(col: Column, source_type: T.DataType | None = None) -> Column:
         return col
     if isinstance(source_type, T.NumericType):
         return col.cast("double")
-    return number_text(col).try_cast("double")
+    text = number_text(col)
+    return F.when(text.rlike(NUMBER), text).try_cast("double")
 
 
 def to_integral(col: Column, type_name: str, source_type: T.DataType | None = None) -> Column:

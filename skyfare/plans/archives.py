@@ -30,7 +30,7 @@ def archive_records(files: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
 
 def zip_csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every CSV member of the zip downloads."""
-    return Z.zip_csv_lines(archive_listing(spark, data_dir))
+    return Z.zip_csv_lines(archive_listing(spark, data_dir)).drop("header_line")
 
 
 def archive_member_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +96,13 @@ def land_archives(spark: SparkSession, files: DataFrame, landed_root: str) -> No
     its own rows instead of doubling them.  The ledger of landed paths is
     appended only after both tables are written; a stop in between makes the
     next run land the same archives again, harmlessly.  Archives already in
-    the ledger are skipped before any unzipping.
+    the ledger are skipped before any unzipping.  A damaged zip is neither
+    landed nor recorded, so a good copy sent later under the same path is read.
     """
     ledger_path = f"{landed_root}/ledger"
     ledger = _read_or_none(spark, ledger_path)
     fresh = files if ledger is None else files.join(ledger.select("path"), "path", "left_anti")
-    fresh = fresh.select("path", "modification_time", "length", "content")
+    fresh = fresh.select("path", "modification_time", "length", "content").where(Z.readable("path", "content"))
 
     for kind, rows, table in (
         ("ticket", Z.ticket_rows, "tickets"),

@@ -7,6 +7,8 @@ boundary and run the operators of :mod:`skyfare.operators.legs` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,12 @@ def segments_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_segments_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Build the fare segments and write them as the segments table.
 
-    The previous segments table of this data folder is replaced.  Returns the
-    table as read back, so downstream work starts from the written rows.
+    With ``out_root`` the table there is replaced; otherwise every run writes a
+    folder of its own, so results that read an earlier table stay readable.
+    Returns the table as read back, so downstream work starts from the written
+    rows.
     """
-    path = table_location(spark, data_dir, "segments", out_root)
+    path = table_location(spark, data_dir, "segments" if out_root else f"segments-{uuid.uuid4().hex}", out_root)
     write_stage(segments_frame(spark, data_dir), path)
     return read_stage(spark, path, SEGMENT_SCHEMA)
 

@@ -9,8 +9,8 @@ built-in Spark SQL on the lines.
 
 Input is a binary-file listing with ``path`` and ``content`` columns, as given
 by ``spark.read.format("binaryFile")``; see :func:`read_archive_folder`.
-Each archive is one row, so it is opened by one task; the archives of a batch
-spread over the cluster.  An archive must fit in task memory, which
+Each archive is one row, so it is opened by one task; rows are dealt out by
+path first, so the archives of a batch spread over the cluster.  An archive must fit in task memory, which
 ``binaryFile`` already requires (2 GiB per file).
 
 Rules:
@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -52,6 +53,7 @@ LINE_SCHEMA = T.StructType(
         T.StructField("member", T.StringType(), False),
         T.StructField("line_number", T.IntegerType(), False),
         T.StructField("line", T.StringType(), False),
+        T.StructField("header_line", T.StringType(), False),
     ]
 )
 
@@ -69,8 +71,8 @@ INVENTORY_SCHEMA = T.StructType(
 # Lines handed from Python to Spark per Arrow batch.
 LINES_PER_BATCH = 50_000
 
-# One CSV field: a double-quoted field ("" escapes a quote) or unquoted text.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and the CSV field after it: double-quoted ("" escapes a quote) or unquoted text.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def read_archive_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -116,7 +118,7 @@ def _member_lines(zf: zipfile.ZipFile, name: str) -> Iterator[str]:
 
 
 def _csv_lines_batches(batches: Iterator[pd.DataFrame], kinds: tuple[str, ...] | None) -> Iterator[pd.DataFrame]:
-    cols: dict[str, list] = {"path": [], "member": [], "line_number": [], "line": []}
+    cols: dict[str, list] = {"path": [], "member": [], "line_number": [], "line": [], "header_line": []}
 
     def flush() -> pd.DataFrame:
         out = pd.DataFrame(cols)
@@ -136,19 +138,43 @@ def _csv_lines_batches(batches: Iterator[pd.DataFrame], kinds: tuple[str, ...] |
                         continue
                     if kinds is not None and member_kind(name) not in kinds:
                         continue
+                    header = ""
                     for i, line in enumerate(_member_lines(zf, name), start=1):
+                        header = header if i > 1 else line
                         cols["path"].append(path)
                         cols["member"].append(name)
                         cols["line_number"].append(i)
                         cols["line"].append(line)
+                        cols["header_line"].append(header)
                         if len(cols["line"]) >= LINES_PER_BATCH:
                             yield flush()
     if cols["line"]:
         yield flush()
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Path and content, dealt out by path so that archives are opened in many tasks."""
+    return normalize_listing(files).select("path", "content").repartition("path")
+
+
+@F.pandas_udf(T.BooleanType())
+def readable(path: pd.Series, content: pd.Series) -> pd.Series:
+    """Whether a download is complete: false for a zip that does not open or has a damaged member."""
+
+    def complete(name: str, data: bytes) -> bool:
+        if name is None or not name.endswith(".zip"):
+            return True
+        try:
+            with zipfile.ZipFile(io.BytesIO(data or b"")) as archive:
+                return archive.testzip() is None
+        except (zipfile.BadZipFile, zlib.error, EOFError):
+            return False
+
+    return pd.Series([complete(name, data) for name, data in zip(path, content)], dtype=bool)
+
+
 def zip_csv_lines(files: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
-    """Every line of every CSV member of the zip files: path, member, line_number, line.
+    """Every line of every CSV member: path, member, line_number, line, and the member's header_line.
 
     ``kinds`` limits the members read to some of ``ticket``, ``coupon`` and
     ``other``, so a pass that needs only coupons never decompresses tickets.
@@ -156,7 +182,7 @@ def zip_csv_lines(files: DataFrame, kinds: tuple[str, ...] | None = None) -> Dat
     def run(batches):
         return _csv_lines_batches(batches, kinds)
 
-    return normalize_listing(files).select("path", "content").mapInPandas(run, LINE_SCHEMA)
+    return spread(files).mapInPandas(run, LINE_SCHEMA)
 
 
 def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,7 +208,7 @@ def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 def archive_member_inventory(files: DataFrame) -> DataFrame:
     """What each downloaded file holds: one row per zip member, one per other file."""
-    return normalize_listing(files).select("path", "content").mapInPandas(_inventory_batches, INVENTORY_SCHEMA)
+    return spread(files).mapInPandas(_inventory_batches, INVENTORY_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -192,7 +218,7 @@ def archive_member_inventory(files: DataFrame) -> DataFrame:
 def split_csv_fields(line: Column) -> Column:
     """Quote-aware fields of a CSV line, quotes removed; the empty field after
     a trailing comma counts."""
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -219,13 +245,8 @@ def csv_records(lines: DataFrame) -> DataFrame:
     """
     kind = _kind_column(F.col("member"))
     survey = lines.where(kind != "other").withColumn("kind", kind)
-    headers = survey.where(F.col("line_number") == 1).select(
-        "path", "member", F.col("line").alias("header_line"),
-        split_csv_fields(F.col("line")).alias("header_fields"),
-    )
-    data = survey.where((F.col("line_number") > 1) & (F.col("line") != ""))
-    joined = data.join(headers, ["path", "member"], "inner").withColumn(
-        "fields", split_csv_fields(F.col("line"))
+    joined = survey.where((F.col("line_number") > 1) & (F.col("line") != "")).select(
+        "*", split_csv_fields(F.col("header_line")).alias("header_fields"), split_csv_fields(F.col("line")).alias("fields")
     )
     reason = (
         F.when(F.col("line") == F.col("header_line"), F.lit("header"))

@@ -79,13 +79,15 @@ def start_archive_ingest(files: DataFrame, out_dir: str, checkpoint: str,
     """Start the ingest of a stream of archive files; returns the running query."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        records = Z.csv_records(Z.zip_csv_lines(batch, ("coupon",)))
+        # Kept for the two writes, so each archive is opened once.
+        records = Z.csv_records(Z.zip_csv_lines(batch, ("coupon",))).persist()
         _write_batch_partition(
             Z.coupon_rows(records).withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/coupons"
         )
         _write_batch_partition(
             Z.quarantine(records).withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/quarantine"
         )
+        records.unpersist()
 
     writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -73,7 +73,9 @@ def start_quote_stream(requests_stream: DataFrame, prices: DataFrame, out_dir: s
 def route_hour_counts(requests_stream: DataFrame) -> DataFrame:
     """Distinct valid requests per route and UTC hour of request time."""
     ok = distinct_requests(requests_stream).where(F.col("status") == "ok")
-    return ok.groupBy("itinerary", F.date_trunc("hour", "requested_at").alias("hour_start")).agg(
+    # Seconds since 1970 have UTC hours whatever the session's time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_timestamp("requested_at") / 3600) * 3600)
+    return ok.groupBy("itinerary", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("requests")
     )
 

@@ -123,7 +123,7 @@ def _num(text, cast):
 
 def test_line_scan_matches_brute_force(spark, tiny):
     for files in (_made_up_archives(spark), read_table(spark, tiny, "survey_archives")):
-        got = sorted(tuple(r) for r in Z.zip_csv_lines(files).collect())
+        got = sorted(tuple(r) for r in Z.zip_csv_lines(files).drop("header_line").collect())
         assert got == brute_lines(files)
 
 
