@@ -75,7 +75,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     """Train on the labels of at most ``rows`` documents."""
     texts, good = labelled_sample(docs, labels, label, rows)
     documents = []
-    for batch in text_chunks([pa.record_batch([texts], ["text"])]):
+    for batch in text_chunks([pa.record_batch([texts], ["text"])], 1 << 20):
         pairs = [np.concatenate(x) for x in zip(*features_of(batch.column("text")))]
         keys, count = np.unique(pairs[1].astype(np.int64) << BUCKET_BITS | pairs[0], return_counts=True)
         edges = np.searchsorted(keys, np.arange(batch.num_rows + 1) << BUCKET_BITS)

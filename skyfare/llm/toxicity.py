@@ -86,27 +86,41 @@ class ToxicityModel(NamedTuple):
         return -np.expm1(s.clean(logit, texts)), np.exp(-np.logaddexp(0, -logit))
 
 
+def _parts(texts: pa.Array) -> Iterator[tuple[int, Sentences]]:
+    """Sentences of a megabyte of texts at a time, with the number of the first text."""
+    first = 0
+    for batch in text_chunks([pa.record_batch([texts], ["text"])], 1 << 20):
+        yield first, sentences_of(batch.column("text"))
+        first += batch.num_rows
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn word weights from the labels of at most ``rows`` documents."""
     texts, toxic = labelled_sample(docs, labels, label, rows)
-    toxic, s, buckets = np.array(toxic, bool), sentences_of(texts), 1 << BUCKET_BITS
-    weight = np.zeros(buckets)
-    if not len(s.text):
+    toxic, buckets = np.array(toxic, bool), 1 << BUCKET_BITS
+    weight, found, found_toxic = np.zeros(buckets), np.zeros(buckets), np.zeros(buckets)
+    # The sample is read twice, in parts, so that only the few likely features are ever held together.
+    for first, s in _parts(texts):
+        pairs = np.unique(s.bucket.astype(np.int64) * len(texts) + s.text[s.sentence] + first)
+        found += np.bincount(pairs // len(texts), minlength=buckets)
+        found_toxic += np.bincount(pairs // len(texts), toxic[pairs % len(texts)], buckets)
+    likely = (found >= LEAST_DOCUMENTS) & (found_toxic > LEAST_LIFT * toxic.mean() * found) if len(toxic) else found > 0
+    kept, sentences = [], 0
+    for first, s in _parts(texts):
+        used = likely[s.bucket]
+        kept.append((s.bucket[used], s.sentence[used] + sentences, s.text + first))
+        sentences += len(s.text)
+    if not sentences:
         return ToxicityModel(weight, -np.inf)
-    pairs = np.unique(s.bucket.astype(np.int64) * len(texts) + s.text[s.sentence])
-    found = np.bincount(pairs // len(texts), minlength=buckets)
-    found_toxic = np.bincount(pairs // len(texts), toxic[pairs % len(texts)], buckets)
-    likely = (found >= LEAST_DOCUMENTS) & (found_toxic > LEAST_LIFT * toxic.mean() * found)
-    used = likely[s.bucket]
-    bucket, sentence = s.bucket[used], s.sentence[used]
-    bias = float(np.log((toxic.mean() + 1e-3) * len(texts) / len(s.text)))
+    bucket, sentence, text = (np.concatenate(x) for x in zip(*kept))
+    bias = float(np.log((toxic.mean() + 1e-3) * len(texts) / sentences))
     moment, square = np.zeros(buckets + 1), np.zeros(buckets + 1)
     for step in range(1, STEPS + 1):
-        logit = np.bincount(sentence, weight[bucket], len(s.text)) + bias
-        clean = np.clip(s.clean(logit, len(texts)), -30, -1e-9)
+        logit = np.bincount(sentence, weight[bucket], sentences) + bias
+        clean = np.clip(np.bincount(text, -np.logaddexp(0, logit), len(texts)), -30, -1e-9)
         # A toxic document pulls its sentences up, the less the likelier it is already; others push theirs down.
         pull = np.where(toxic, -1 / np.expm1(-clean), 1.0)
-        slope = pull[s.text] * np.exp(-np.logaddexp(0, -logit)) / len(texts)
+        slope = pull[text] * np.exp(-np.logaddexp(0, -logit)) / len(texts)
         gradient = np.append((np.bincount(bucket, slope[sentence], buckets) + PRICE / len(texts)) * likely, slope.sum())
         moment = 0.9 * moment + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
