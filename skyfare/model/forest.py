@@ -33,12 +33,16 @@ DEFAULT_FEATURE_SUBSET = "sqrt"
 def fare_forest(num_trees: int = DEFAULT_TREES, max_depth: int = DEFAULT_DEPTH, seed: int = 42,
                 min_rows_per_child: int = DEFAULT_MIN_ROWS_PER_CHILD,
                 max_bins: int = DEFAULT_MAX_BINS,
-                feature_subset: str = DEFAULT_FEATURE_SUBSET) -> RandomForestRegressor:
-    """The forest estimator with the model's fixed settings."""
+                feature_subset: str = DEFAULT_FEATURE_SUBSET, leaf_col: str = "") -> RandomForestRegressor:
+    """The forest estimator with the model's fixed settings.
+
+    With ``leaf_col``, the fitted forest also adds each tree's leaf number.
+    """
     return RandomForestRegressor(
         featuresCol="features",
         labelCol=LABEL,
         predictionCol="prediction",
+        leafCol=leaf_col,
         numTrees=num_trees,
         maxDepth=max_depth,
         featureSubsetStrategy=feature_subset,

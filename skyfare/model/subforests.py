@@ -1,0 +1,77 @@
+"""Predictions of every smaller forest inside one grown forest.
+
+The trees of a random forest are grown independently, and a tree splits from
+the root down.  So the first ``n`` trees of a forest, cut at depth ``d``, are
+a forest of ``n`` trees of depth ``d``.  One growth at the largest tree count
+and depth therefore scores a whole grid of settings.
+
+A grown forest already lies on the Spark driver, so its table of nodes fits
+there too.  It becomes one array: for each leaf, what the tree predicts there
+when it is cut at each depth.  Rows are scored where they lie, from the leaf
+that each tree puts them in.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from uuid import uuid4
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyfare.workspace import workspace_root
+
+
+def saved_nodes(spark: SparkSession, forest: RandomForestRegressionModel) -> pd.DataFrame:
+    """``tree``, ``id``, ``prediction``, ``left`` and ``right`` of every node, in order.
+
+    Only a saved forest shows what its inner nodes predict, so it is saved to
+    a new folder under the session's checkpoint folder.
+    """
+    path = f"{workspace_root(spark)}/forests/{uuid4().hex}"
+    forest.save(path)
+    node = F.col("nodeData")
+    return spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree"), node["id"].alias("id"), node["prediction"].alias("prediction"),
+        node["leftChild"].alias("left"), node["rightChild"].alias("right"),
+    ).toPandas().sort_values(["tree", "id"], ignore_index=True)
+
+
+def cut_leaf_values(nodes: pd.DataFrame, depths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Position of each tree's first leaf, and per leaf its prediction when cut at each depth.
+
+    Leaves count from left to right within a tree, which is the order of their ids.
+    """
+    first = np.flatnonzero(nodes["id"].to_numpy() == 0)
+    start = np.repeat(first, np.diff(np.append(first, len(nodes))))
+    is_leaf = nodes["left"].to_numpy() < 0
+    left, right = nodes["left"].to_numpy() + start, nodes["right"].to_numpy() + start
+    own = nodes["prediction"].to_numpy()[:, None]
+    values = np.repeat(own, len(depths), axis=1)
+    level, here = 0, first
+    while here.size:
+        level += 1
+        parents = here[~is_leaf[here]]
+        for children in (left[parents], right[parents]):
+            values[children] = np.where(level <= np.asarray(depths), own[children], values[parents])
+        here = np.concatenate([left[parents], right[parents]])
+    return np.cumsum(is_leaf)[first] - is_leaf[first], values[is_leaf]
+
+
+def with_subforest_predictions(rows: DataFrame, forest: RandomForestRegressionModel, tree_counts: Sequence[int],
+                               depths: Sequence[int], col: str = "predictions") -> DataFrame:
+    """Add an array with the prediction of each tree count and depth, depths varying fastest."""
+    first_leaf, values = cut_leaf_values(saved_nodes(rows.sparkSession, forest), depths)
+    counts = np.asarray(tree_counts)
+
+    @F.pandas_udf("array<double>")
+    def predictions(leaves: pd.Series) -> pd.Series:
+        at = np.vstack(leaves).astype(np.int64) + first_leaf
+        sums = [np.cumsum(values[at, i], axis=1)[:, counts - 1] / counts for i in range(len(depths))]
+        return pd.Series(list(np.stack(sums, axis=2).reshape(len(leaves), -1)))
+
+    return forest.transform(rows).withColumn(col, predictions(vector_to_array(forest.getLeafCol())))

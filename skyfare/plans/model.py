@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -114,11 +115,11 @@ def _fingerprint(**config) -> str:
 def _load_tuned(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame] | None:
     try:
         search = spark.read.schema(SR.SEARCH_SCHEMA).parquet(f"{base}/search")
-        search.limit(1).collect()
-        return PipelineModel.load(f"{base}/model"), search
-    except Exception:
-        # Nothing saved yet, or a save that did not complete.
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    return PipelineModel.load(f"{base}/model"), search
 
 
 def content_tag(rows: DataFrame) -> str:
@@ -155,7 +156,8 @@ def model_base(spark: SparkSession, data_dir: str, seed: int, out_root: str | No
     from skyfare import __version__
 
     tag = _fingerprint(seed=seed, n_iter=SR.DEFAULT_ITERATIONS, folds=SR.DEFAULT_FOLDS, name=name,
-                       version=__version__)
+                       version=__version__, min_rows_per_child=FR.DEFAULT_MIN_ROWS_PER_CHILD,
+                       max_bins=FR.DEFAULT_MAX_BINS, feature_subset=FR.DEFAULT_FEATURE_SUBSET)
     return table_location(spark, data_dir, f"{name}-{tag}", out_root)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +14,7 @@ from skyfare.model import features as FT
 from skyfare.model import forest as FR
 from skyfare.model import search as SR
 from skyfare.model import split as SP
+from skyfare.model.subforests import cut_leaf_values, with_subforest_predictions
 from skyfare.plans.segments import segments_frame
 from skyfare.schemas import SEGMENT_KEYS
 
@@ -138,6 +140,34 @@ def test_random_search_marks_one_best(spark, fitted):
     assert SR.settings_of(model) == (best[0].imputer, best[0].num_trees, best[0].max_depth)
 
 
+def test_smaller_forests_predict_as_their_trees(fitted):
+    _, holdout, model, _ = fitted
+    forest = model.stages[-1].copy()
+    forest.setLeafCol("leaves")
+    rows = PipelineModel(model.stages[:-1]).transform(holdout.limit(50))
+    got = with_subforest_predictions(rows, forest, [1, 5, 32], [0, 8]).select("features", "prediction", "predictions").collect()
+    assert len(got) == 50
+    trees = forest.trees
+    for row in got[:5]:
+        whole = [tree.predict(row.features) for tree in trees]
+        assert row.predictions[1] == pytest.approx(whole[0])
+        assert row.predictions[3] == pytest.approx(sum(whole[:5]) / 5)
+    for row in got:
+        assert row.predictions[5] == pytest.approx(row.prediction)
+    # Cut at the root, a forest gives every row the same price.
+    assert len({row.predictions[4] for row in got}) == 1
+
+
+def test_cut_leaves_take_the_value_of_their_ancestor():
+    nodes = pd.DataFrame(
+        [(0, 0, 5.0, 1, 4), (0, 1, 3.0, 2, 3), (0, 2, 1.0, -1, -1), (0, 3, 4.0, -1, -1), (0, 4, 9.0, -1, -1),
+         (1, 0, 7.0, -1, -1)],
+        columns=["tree", "id", "prediction", "left", "right"])
+    first, values = cut_leaf_values(nodes, [0, 1, 2])
+    assert first.tolist() == [0, 3]
+    assert values.tolist() == [[5, 3, 1], [5, 3, 4], [5, 9, 9], [7, 7, 7]]
+
+
 def test_sampled_settings_are_distinct_grid_points():
     settings = SR.sample_settings(32, 42)
     assert len(set(settings)) == 32 and set(settings) <= set(SR.search_grid())
