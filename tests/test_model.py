@@ -184,13 +184,14 @@ def test_error_by_route_adds_up_to_overall(fitted):
     assert math.sqrt(sse / n) == pytest.approx(overall.rmse, rel=1e-9)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_category_vocabulary_matches_reference_sql(spark, data_root, folder):
+@pytest.mark.parametrize("coalesce", ["false", "true"])
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_category_vocabulary_matches_reference_sql(spark, data_root, folder, coalesce):
     from skyfare.plans import model as PM
     from tests.oracle import assert_same_rows
 
     data = f"{data_root}/{folder}"
-    # Many sorted partitions, so ranks must be stitched across them.
+    # Many partitions, so ranks must be stitched across them.
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
