@@ -144,7 +144,7 @@ def tuned_model(spark: SparkSession, train: DataFrame, base: str, seed: int = DE
         loaded = _load_tuned(spark, base)
         if loaded is not None:
             return loaded
-    model, search = SR.random_search(train, n_iter, folds, seed)
+    model, search = SR.random_search(train, n_iter, folds, seed, progress=f"{base}/folds-{seed}-{n_iter}-{folds}")
     model.write().overwrite().save(f"{base}/model")
     write_stage(search, f"{base}/search")
     return PipelineModel.load(f"{base}/model"), spark.read.schema(SR.SEARCH_SCHEMA).parquet(f"{base}/search")

@@ -130,9 +130,14 @@ def test_kfold_validate_rows(spark, fitted):
     assert all(r.n_train + r.n_valid == n and r.rmse > 0 for r in folds)
 
 
-def test_random_search_marks_one_best(spark, fitted):
+def test_random_search_marks_one_best(spark, fitted, scratch, monkeypatch):
     train, _, _, _ = fitted
-    model, table = SR.random_search(train.limit(600), n_iter=3, folds=2, seed=5)
+    rows = train.orderBy(*SEGMENT_KEYS).limit(600)
+    model, table = SR.random_search(rows, n_iter=3, folds=2, seed=5, progress=scratch)
+    # A second search finds all errors saved and grows nothing but the best forest.
+    monkeypatch.setattr(SR, "fold_errors", None)
+    again = SR.random_search(rows, n_iter=3, folds=2, seed=5, progress=scratch)[1]
+    assert sorted(again.collect()) == sorted(table.collect())
     rows = table.collect()
     assert len(rows) == 3 and len({(r.imputer, r.num_trees, r.max_depth) for r in rows}) == 3
     best = [r for r in rows if r.best]
