@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once; bounds the arrays that hold a number per byte.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 _RANDOM = np.random.Generator(np.random.PCG64(20240607))
 BYTE_VALUE = _RANDOM.integers(1, 1 << 64, 256, np.uint64, endpoint=False)
 BYTE_BASE = 0x9E3779B97F4A7C15
