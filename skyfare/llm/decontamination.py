@@ -1,12 +1,12 @@
 """Find benchmark passages inside training documents, also with words replaced.
 
-A spaced seed is a fixed mask over twelve consecutive words: the words under a
-``1`` are hashed, those under a ``0`` are ignored.  Hashes of all benchmark
-windows are joined with those of all document windows, so a passage is hit
-even when a replaced word falls into each of its short runs.  Every hit is then
-verified: item and document are laid over each other at the hit, and the
-stretch that agrees best, one different word for four equal ones at most, must
-hold enough equal words.
+A spaced seed is a fixed mask over consecutive words: the words under a ``1``
+are hashed, those under a ``0`` are ignored.  Hashes of all benchmark windows
+are joined with those of all document windows.  The masks are chosen so that 15
+words or more are hit wherever up to a fifth of them is replaced.  Every hit is
+then verified: item and document are laid over each other at the hit.  Of all
+stretches with at least four equal words for each different one, the one with
+the most equal words must hold enough of them.
 
 Words are runs of letters and digits in lower case, so punctuation and case do
 not hide a passage.
@@ -14,7 +14,7 @@ not hide a passage.
 The benchmark is read in blocks of bounded size; each block is sent to the
 executors once and all documents pass it, so documents never move.  Missing
 and empty texts hold no passage and items of fewer than five words name none.
-Items shorter than a mask must appear whole.  Repeated rows are each reported;
+Items of fewer than twelve words must appear whole.  Repeated rows are each reported;
 equally good matches of one item in a document give the first.
 """
 
@@ -35,9 +35,11 @@ from pyspark.sql import functions as F
 from skyfare.llm.tables import text_chunks, texts_of
 from skyfare.llm.word_codes import NOT_ALPHANUMERIC, Words, mixed, powers, words_of
 
-MASKS = ("110011110001", "100001101111", "111010001011")
-SPAN = len(MASKS[0])
-LEAST_ITEM_WORDS = 5
+#: However 3 of 15, 4 of 20 or 5 of 25 words are replaced, one of these masks fits between them.
+#: Longer stretches can be cut into such parts, one of which has no larger share replaced.
+MASKS = ("111010011", "1101111", "1110010000101")
+#: Fewest words of an item, and of one that is also found with words replaced.
+LEAST_ITEM_WORDS, LEAST_CHANGED_WORDS = 5, 12
 #: Equal words that make an overlap; shorter items need four fifths of their words.
 ENOUGH_WORDS = 13
 #: Benchmark items in one block; their words and hashes take some 100 MB at 1,000 words each.
@@ -72,13 +74,13 @@ class Passages:
         words = normal_words(pa.array([text or "" for _, text in items], pa.string()))
         self.code, self.first = words.code, words.first
         length, room, item = np.diff(words.first), words.room(), words.text()
-        short = [int(n) for n in np.unique(length) if LEAST_ITEM_WORDS <= n < SPAN]
+        short = [int(n) for n in np.unique(length) if LEAST_ITEM_WORDS <= n < LEAST_CHANGED_WORDS]
         self.seeds = []
         self.table = np.zeros(1 << TABLE_BITS, bool)
         for mask in [*MASKS, *("1" * n for n in short)]:
             found = seeds(self.code, mask)
-            whole = length[item[: len(found)]] == len(mask) if len(mask) < SPAN else True
-            word = np.flatnonzero((room[: len(found)] >= len(mask)) & whole)
+            served = length >= LEAST_CHANGED_WORDS if mask in MASKS else length == len(mask)
+            word = np.flatnonzero((room[: len(found)] >= len(mask)) & served[item[: len(found)]])
             word = word[np.argsort(found[word], kind="stable")]
             self.seeds.append(Seeds(mask, found[word], word))
             self.table[found[word] >> np.uint64(64 - TABLE_BITS)] = True
@@ -110,7 +112,7 @@ class Passages:
             equal = whole[low:high] == own[low - shift : high - shift]
             start, stop = best_stretch(equal)
             count = int(equal[start:stop].sum())
-            enough = min(ENOUGH_WORDS, -(-4 * len(own) // 5)) if len(own) >= SPAN else len(own)
+            enough = min(ENOUGH_WORDS, -(-4 * len(own) // 5)) if len(own) >= LEAST_CHANGED_WORDS else len(own)
             if count >= enough and count > best.get((text, item), (0, 0, 0))[2]:
                 best[text, item] = (low + start, stop - start, count)
         for (text, item), (start, compared, count) in best.items():
@@ -124,11 +126,15 @@ def normal_words(texts: pa.Array) -> Words:
 
 
 def best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch with the highest sum, +1 per equal word and -4 per different one."""
+    """Start and end of the stretch with the most equal words, of those with four or more for each different one."""
     total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -4))])
-    lowest = np.minimum.accumulate(total)
-    stop = int(np.argmax(total - lowest))
-    return int(np.argmax(total[: stop + 1] == lowest[stop])), stop
+    count = np.concatenate([[0], np.cumsum(equal)])
+    # From each start, the last end at which the total is not lower.
+    highest = np.maximum.accumulate(total[::-1])[::-1]
+    last = np.searchsorted(-highest, -total, "right") - 1
+    start = int(np.argmax(count[last] - count))
+    # Different words at either end are left out.
+    return int(np.searchsorted(count, count[start], "right")) - 1, int(np.searchsorted(count, count[last[start]], "left"))
 
 
 def passage_blocks(benchmark: DataFrame, key: str = "item_id", text: str = "text") -> Iterator[Passages]:

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyfare.llm import decontamination, line_rules, packing, secret_scan, text_quality, token_count, toxicity, web_archive
@@ -98,6 +99,36 @@ def test_benchmark_passages_are_found_with_words_replaced(spark):
     assert decontamination.find_contamination(docs, items.limit(0)).count() == 0
 
 
+def changed_places(made, words: int):
+    """Sets of at most a fifth of the places of so many words: spread evenly, next to each other, and at random."""
+    count = words // 5
+    for first in range(5):
+        yield list(range(first, words, 5))[:count]
+    for first in range(words - count + 1):
+        yield list(range(first, first + count))
+    for _ in range(300):
+        yield made.sample(range(words), made.randint(1, count))
+
+
+@pytest.mark.parametrize("words", [*range(15, 31), 60])
+def test_a_fifth_of_the_words_can_be_replaced_anywhere(words):
+    made = random.Random(words)
+    item = [f"w{i}" for i in range(words)]
+    places = list(changed_places(made, words))
+    texts = [" ".join("other" if i in changed else word for i, word in enumerate(item)) for changed in places]
+    found = {text: equal for text, _, _, _, equal, _ in decontamination.Passages([(1, " ".join(item))]).leaks(pa.array(texts))}
+    assert found == {i: words - len(changed) for i, changed in enumerate(places)}
+
+
+def test_best_stretch_has_the_most_equal_words():
+    made = random.Random(8)
+    for _ in range(300):
+        equal = np.array([made.random() < 0.75 for _ in range(made.randint(1, 30))])
+        allowed = [equal[i:j].sum() for j in range(len(equal) + 1) for i in range(j + 1) if 5 * equal[i:j].sum() >= 4 * (j - i)]
+        start, stop = decontamination.best_stretch(equal)
+        assert equal[start:stop].sum() == max(allowed) and 5 * equal[start:stop].sum() >= 4 * (stop - start)
+
+
 def labelled(spark, bad: str, label: str, bad_value: int):
     made = random.Random(4)
     words = ["plane", "runway", "ticket", "gate", "cloud", "wing", "pilot", "seat", "coast", "fuel"]
