@@ -5,7 +5,8 @@ So a document is a bag of sentences: each sentence has its own probability,
 from the sum of the weights of its words and word stems, and the document is toxic if any of
 them is (noisy-or, one minus the product of the complements).  The weights are
 fitted on document labels alone, by gradient steps on the likelihood, and then
-tell which sentences are to blame.
+tell which sentences are to blame.  A sentence without any weighted word has
+probability 0, so a clean text does not become toxic by its length.
 
 Weights are never negative: words can only make a sentence worse.  A stem, the
 first five to eight bytes of a longer word, lets inflected forms share a weight.
@@ -36,6 +37,8 @@ BUCKET_BITS, STEM_BYTES = 20, (5, 6, 7, 8)
 LEAST_DOCUMENTS, LEAST_LIFT = 3, 2
 #: Gradient steps and their size; the price of a weight, in documents.
 STEPS, STEP_SIZE, PRICE = 100, 0.1, 0.5
+#: Probability, in fitting, that a document is labelled toxic for no word in it.
+UNEXPLAINED = 0.01
 THRESHOLD = 0.3
 SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
@@ -50,10 +53,6 @@ class Sentences(NamedTuple):
     data: np.ndarray
     text_start: np.ndarray
 
-    def clean(self, logit: np.ndarray, texts: int) -> np.ndarray:
-        """Logarithm of the probability that no sentence of a text is toxic."""
-        return np.bincount(self.text, -np.logaddexp(0, logit), texts)
-
 
 def sentences_of(texts: pa.Array) -> Sentences:
     words = normal_words(texts)
@@ -76,14 +75,19 @@ def sentences_of(texts: pa.Array) -> Sentences:
     return Sentences(bucket, np.concatenate(owners), text[first], span, words.data, words.text_start)
 
 
+def clean_chance(total: np.ndarray, bias: float) -> np.ndarray:
+    """Logarithm of the probability that a sentence with this sum of weights is clean; 0 for no weight."""
+    return np.logaddexp(0, bias) - np.logaddexp(0, total + bias)
+
+
 class ToxicityModel(NamedTuple):
     weight: np.ndarray  #: one per bucket
-    bias: float
+    bias: float  #: the higher, the less weight makes a sentence toxic
 
     def scores(self, s: Sentences, texts: int) -> tuple[np.ndarray, np.ndarray]:
         """Probability of every text, and of every sentence."""
-        logit = np.bincount(s.sentence, self.weight[s.bucket], len(s.text)) + self.bias
-        return -np.expm1(s.clean(logit, texts)), np.exp(-np.logaddexp(0, -logit))
+        clean = clean_chance(np.bincount(s.sentence, self.weight[s.bucket], len(s.text)), self.bias)
+        return 0 - np.expm1(np.bincount(s.text, clean, texts)), 0 - np.expm1(clean)
 
 
 def _parts(texts: pa.Array) -> Iterator[tuple[int, Sentences]]:
@@ -114,18 +118,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
         return ToxicityModel(weight, -np.inf)
     bucket, sentence, text = (np.concatenate(x) for x in zip(*kept))
     bias = float(np.log((toxic.mean() + 1e-3) * len(texts) / sentences))
-    moment, square = np.zeros(buckets + 1), np.zeros(buckets + 1)
+    moment, square = np.zeros(buckets), np.zeros(buckets)
     for step in range(1, STEPS + 1):
-        logit = np.bincount(sentence, weight[bucket], sentences) + bias
-        clean = np.clip(np.bincount(text, -np.logaddexp(0, logit), len(texts)), -30, -1e-9)
+        total = np.bincount(sentence, weight[bucket], sentences)
+        clean = np.clip(np.bincount(text, clean_chance(total, bias), len(texts)) + np.log1p(-UNEXPLAINED), -30, None)
         # A toxic document pulls its sentences up, the less the likelier it is already; others push theirs down.
         pull = np.where(toxic, -1 / np.expm1(-clean), 1.0)
-        slope = pull[text] * np.exp(-np.logaddexp(0, -logit)) / len(texts)
-        gradient = np.append((np.bincount(bucket, slope[sentence], buckets) + PRICE / len(texts)) * likely, slope.sum())
+        slope = pull[text] * np.exp(-np.logaddexp(0, -total - bias)) / len(texts)
+        gradient = (np.bincount(bucket, slope[sentence], buckets) + PRICE / len(texts)) * likely
         moment = 0.9 * moment + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         change = STEP_SIZE * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
-        weight, bias = np.maximum(0, weight - change[:-1]), bias - float(change[-1])
+        weight = np.maximum(0, weight - change)
     return ToxicityModel(weight, bias)
 
 

@@ -154,6 +154,14 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.limit(0))).agg({"score": "max"}).first()[0] == 0
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    docs, labels, _ = labelled(spark, "dreadfools", "toxic", 1)
+    model = toxicity.fit_toxicity(docs, labels)
+    clean = "The plane flies over the coast. " * 50_000
+    rows = toxicity.score_toxicity(documents(spark, [clean, clean + "What dreadfools dreadfools."]), model).orderBy("doc_id").collect()
+    assert [(r.predicted, len(r.offending)) for r in rows] == [(0, 0), (1, 1)] and rows[0].score == 0
+
+
 def test_quality_is_learned_from_labels(spark):
     docs, labels, bad = labelled(spark, "$$#!! $$#!! $$#!!", "quality", 0)
     model = text_quality.fit_quality(docs, labels.where("doc_id < 300"))
