@@ -2,8 +2,8 @@
 
 A spaced seed is a fixed mask over consecutive words: the words under a ``1``
 are hashed, those under a ``0`` are ignored.  Hashes of all benchmark windows
-are joined with those of all document windows.  The masks are chosen so that 15
-words or more are hit wherever up to a fifth of them is replaced.  Every hit is
+are joined with those of all document windows.  The masks are chosen so that an
+item is hit wherever up to a fifth of its words is replaced.  Every hit is
 then verified: item and document are laid over each other at the hit.  Of all
 stretches with at least four equal words for each different one, the one with
 the most equal words must hold enough of them.
@@ -14,7 +14,7 @@ not hide a passage.
 The benchmark is read in blocks of bounded size; each block is sent to the
 executors once and all documents pass it, so documents never move.  Missing
 and empty texts hold no passage and items of fewer than five words name none.
-Items of fewer than twelve words must appear whole.  Repeated rows are each reported;
+Repeated rows are each reported;
 equally good matches of one item in a document give the first.
 """
 
@@ -35,11 +35,14 @@ from pyspark.sql import functions as F
 from skyfare.llm.tables import text_chunks, texts_of
 from skyfare.llm.word_codes import NOT_ALPHANUMERIC, Words, mixed, powers, words_of
 
-#: However 3 of 15, 4 of 20 or 5 of 25 words are replaced, one of these masks fits between them.
-#: Longer stretches can be cut into such parts, one of which has no larger share replaced.
-MASKS = ("111010011", "1101111", "1110010000101")
-#: Fewest words of an item, and of one that is also found with words replaced.
-LEAST_ITEM_WORDS, LEAST_CHANGED_WORDS = 5, 12
+#: Masks by the fewest words of the items they serve.  However 1 of 5, 2 of 10, or 3 of 15, 4 of 20
+#: and 5 of 25 words are replaced, one of the masks fits between them.  Longer stretches can be cut
+#: into such parts, one of which has no larger share replaced.
+MASKS = {
+    5: ("1111", "10111", "11011", "11101"),
+    10: ("111011", "11000111", "1101100001"),
+    15: ("111010011", "1101111", "1110010000101"),
+}
 #: Equal words that make an overlap; shorter items need four fifths of their words.
 ENOUGH_WORDS = 13
 #: Benchmark items in one block; their words and hashes take some 100 MB at 1,000 words each.
@@ -74,13 +77,13 @@ class Passages:
         words = normal_words(pa.array([text or "" for _, text in items], pa.string()))
         self.code, self.first = words.code, words.first
         length, room, item = np.diff(words.first), words.room(), words.text()
-        short = [int(n) for n in np.unique(length) if LEAST_ITEM_WORDS <= n < LEAST_CHANGED_WORDS]
+        least = np.array([0, *MASKS])[np.searchsorted([*MASKS], length, "right")]
         self.seeds = []
         self.table = np.zeros(1 << TABLE_BITS, bool)
-        for mask in [*MASKS, *("1" * n for n in short)]:
+        for words_needed, mask in [(n, mask) for n in MASKS if n in least for mask in MASKS[n]]:
             found = seeds(self.code, mask)
-            served = length >= LEAST_CHANGED_WORDS if mask in MASKS else length == len(mask)
-            word = np.flatnonzero((room[: len(found)] >= len(mask)) & served[item[: len(found)]])
+            served = least[item[: len(found)]] == words_needed
+            word = np.flatnonzero((room[: len(found)] >= len(mask)) & served)
             word = word[np.argsort(found[word], kind="stable")]
             self.seeds.append(Seeds(mask, found[word], word))
             self.table[found[word] >> np.uint64(64 - TABLE_BITS)] = True
@@ -112,7 +115,7 @@ class Passages:
             equal = whole[low:high] == own[low - shift : high - shift]
             start, stop = best_stretch(equal)
             count = int(equal[start:stop].sum())
-            enough = min(ENOUGH_WORDS, -(-4 * len(own) // 5)) if len(own) >= LEAST_CHANGED_WORDS else len(own)
+            enough = min(ENOUGH_WORDS, -(-4 * len(own) // 5))
             if count >= enough and count > best.get((text, item), (0, 0, 0))[2]:
                 best[text, item] = (low + start, stop - start, count)
         for (text, item), (start, compared, count) in best.items():

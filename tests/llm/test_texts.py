@@ -110,7 +110,7 @@ def changed_places(made, words: int):
         yield made.sample(range(words), made.randint(1, count))
 
 
-@pytest.mark.parametrize("words", [*range(15, 31), 60])
+@pytest.mark.parametrize("words", [*range(5, 31), 60])
 def test_a_fifth_of_the_words_can_be_replaced_anywhere(words):
     made = random.Random(words)
     item = [f"w{i}" for i in range(words)]
