@@ -10,8 +10,8 @@ is kept, unless a base rule drops it first: fewer than 20 words, or more than
 30 in 100 words inside eight-word runs that the text repeats.
 
 The field is trained on a bounded sample of labelled documents: lines of good
-documents count as content, unless several documents of the sample share
-them; lines of bad documents count as boilerplate.
+documents count as content, unless several documents share them, counted over
+all documents; lines of bad documents count as boilerplate.
 
 Missing and empty texts have no words and fail.  Lines without words are left
 out.  Equal texts get equal results.  Without any labelled document every line
@@ -32,7 +32,7 @@ from skyfare.llm.labelled import labelled_sample
 from skyfare.llm.tables import text_chunks, texts_of
 from skyfare.llm.word_codes import Words, mixed, run_codes, words_of
 
-#: Most labelled documents that are fitted, and in how many of them a line is boilerplate.
+#: Most labelled documents that are fitted, and in how many of all documents a line is boilerplate.
 SAMPLE_ROWS, SHARED_LINE_DOCUMENTS = 2048, 4
 EPOCHS, STEP_SIZE = 60, 0.5
 LEAST_WORDS, MOST_REPEATED_PERCENT, REPEATED_RUN, LEAST_CONTENT = 20, 30, 8, 0.5
@@ -65,11 +65,23 @@ def runs_found_twice(code: np.ndarray, text: np.ndarray) -> np.ndarray:
     return twice
 
 
-def lines_of(words: Words, texts: list[str]) -> Lines:
+def line_starts(words: Words) -> np.ndarray:
+    """Whether each word is the first of its line."""
     line = np.cumsum(words.data == 10, dtype=np.int64)[words.start]
     text = words.text()
     new = np.ones(len(text), bool)
     new[1:] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
+    return new
+
+
+def line_codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Code and text of each line with words."""
+    start = np.flatnonzero(line_starts(words))
+    return run_codes(words.code, np.diff(start, append=len(words.code)), start), words.text()[start]
+
+
+def lines_of(words: Words, texts: list[str]) -> Lines:
+    text, new = words.text(), line_starts(words)
     start = np.flatnonzero(new)
     stop = np.append(start[1:], len(text))[: len(start)]
     low, high = words.start[start], words.stop[stop - 1]
@@ -165,6 +177,29 @@ class LineField(NamedTuple):
         return lines.features.T @ (wanted - chance) / len(wanted), change / len(wanted)
 
 
+def documents_with(docs: DataFrame, code: np.ndarray) -> np.ndarray:
+    """In how many of all documents each line occurs; ``code`` is sorted and has no code twice."""
+    shared = docs.sparkSession.sparkContext.broadcast(code)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = shared.value
+        total = np.zeros(len(wanted), np.int64)
+        for batch in text_chunks(batches):
+            found, text = line_codes(words_of(batch.column("text")))
+            place = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
+            known = wanted[place] == found
+            # A line that a document repeats counts once.
+            pairs = np.unique(place[known] * batch.num_rows + text[known])
+            total += np.bincount(pairs // batch.num_rows, minlength=len(wanted))
+        line = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(line), pa.array(total[line])], ["line", "documents"])
+
+    counts = texts_of(docs).mapInArrow(count, "line long, documents long").groupBy("line").agg(F.sum("documents").alias("documents"))
+    table, total = counts.toArrow(), np.zeros(len(code), np.int64)
+    total[table.column("line").to_numpy()] = table.column("documents").to_numpy()
+    return total
+
+
 def fit_lines(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = SAMPLE_ROWS) -> LineField:
     """Train on the lines of at most ``rows`` labelled documents."""
     texts, good = labelled_sample(docs, labels, label, rows)
@@ -173,9 +208,8 @@ def fit_lines(docs: DataFrame, labels: DataFrame, label: str = "quality", rows:
     if not len(lines.words):
         return field
     text = np.repeat(np.arange(len(texts)), np.diff(lines.first))
-    _, kind, count = np.unique(lines.code[~lines.repeated], return_inverse=True, return_counts=True)
-    shared = np.zeros(len(text), bool)
-    shared[~lines.repeated] = count[kind] >= SHARED_LINE_DOCUMENTS
+    code, kind = np.unique(lines.code, return_inverse=True)
+    shared = documents_with(docs, code)[kind] >= SHARED_LINE_DOCUMENTS
     wanted = (np.array(good, np.int64)[text] == 1) & ~shared
     steps = steps_of(lines.first)
     square = [1e-8, 1e-8]

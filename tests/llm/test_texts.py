@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from skyfare.llm import decontamination, line_rules, packing, secret_scan, text_quality, token_count, toxicity, web_archive
+from skyfare.llm.word_codes import words_of
 
 ODD_TEXTS = ["", " ", "a  b", " a ", "x▁y ▁▁ z", "<s> </s>▁", "\n\n  \té漢字😀 ﬁ", "a" * 3000, "\x00a", "<0x0A>", "don't 's <|endoftext|> \n x"]
 
@@ -188,6 +189,18 @@ def test_line_statistics_equal_plain_counts(spark):
         assert row.kept == (not row.base_failed) == (len(words) >= 20 and 100 * len(twice) <= 30 * len(words))
 
 
+def test_shared_lines_are_counted_in_all_documents(spark, monkeypatch):
+    texts = ["Menu\nfirst own line\nMenu", "second own line", *["Menu\nother"] * 4, None, "", "Menu  \nsecond  own line"]
+    code = np.unique(line_rules.line_codes(words_of(pa.array(texts[:2])))[0])
+    counts = line_rules.documents_with(documents(spark, texts).repartition(3), code)
+    assert sorted(counts.tolist()) == [1, 2, 6]
+    # Only the first two documents are labelled; the shared line occurs in one of them.
+    wanted = []
+    monkeypatch.setattr(line_rules.LineField, "gradient", lambda field, lines, labels, steps: wanted.append(labels) or field)
+    line_rules.fit_lines(documents(spark, texts), spark.createDataFrame([(0, 1), (1, 1)], "doc_id long, quality int"))
+    assert sorted(wanted[0].tolist()) == [0, 0, 1, 1]
+
+
 def test_line_labels_are_the_best_ones():
     from itertools import product
 
