@@ -9,6 +9,9 @@ toxicity           document and sentence toxicity learned from document labels
 repeated_passages  long passages that repeat across documents
 text_quality       quality scores from learned subword vectors
 line_rules         line-by-line content labels and text statistics
+repeated_lines     lines that many documents share
+phrases            fixed phrases of two to four words
+manifest           a tree of hashes that proves documents unchanged
 web_archive        WARC archives of pages and their merged capture index
 jobs               one function of (spark, data_dir) per job
 

@@ -10,6 +10,8 @@ from skyfare.llm import (
     line_rules,
     near_duplicates,
     packing,
+    phrases,
+    repeated_lines,
     repeated_passages,
     secret_scan,
     text_quality,
@@ -78,6 +80,16 @@ def document_line_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_rules.judge_lines(docs, line_rules.fit_lines(docs, labels))
 
 
+def unshared_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that other documents have."""
+    return repeated_lines.drop_shared_lines(read_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def best_phrases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most fixed phrases of every language."""
+    return phrases.best_phrases(read_table(spark, data_dir, "documents"))
+
+
 def archived_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its archive holds it, in the order of the capture index.
 
