@@ -41,8 +41,8 @@ from skyfare.llm.word_codes import Words, mixed, words_of
 LONGEST = 4
 PIECE_END = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 GAP = PIECE_END | np.isin(np.arange(256), list(b" \t"))
-#: Runs of words that are summarised together at most, about, and that a task sorts at once.
-PARTITION_RUNS, SORTED_RUNS = 1 << 26, 1 << 22
+#: Places of a summary, and runs of words that a task sorts at once.
+PLACES, SORTED_RUNS = 1 << 21, 1 << 22
 #: Bits of the filter of frequent runs: 16 MB at any size of the tables.
 FILTER_BITS = 1 << 27
 #: Shares in which the best phrases of a language are first sought.
@@ -124,8 +124,8 @@ def frequent_runs(texts: DataFrame, threshold: int) -> tuple[int, np.ndarray]:
     """Bits by which codes are dealt to partitions, and the filter of frequent codes."""
     # Two bytes or more for each word with its gap, and LONGEST runs start at each word.
     most = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * LONGEST // 2
-    bits = max(1, (most // PARTITION_RUNS).bit_length())
-    capacity = 2 * PARTITION_RUNS // threshold
+    # Each partition gets half of the runs that its summary can tell apart, or fewer.
+    bits = max(1, (2 * most // (PLACES * threshold)).bit_length())
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -152,12 +152,19 @@ def frequent_runs(texts: DataFrame, threshold: int) -> tuple[int, np.ndarray]:
             yield summed()
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary, part = Summary(threshold, capacity), 0
+        summary, part, codes, counts = Summary(threshold, PLACES), 0, [], []
+        size = 0
         for batch in batches:
-            for part, once, often, count in zip(*(batch.column(name).to_pylist() for name in ("part", "once", "often", "count"))):
-                once, often = np.frombuffer(once, np.uint32), np.frombuffer(often, np.uint32)
-                count = np.concatenate([np.ones(len(once), np.int64), np.frombuffer(count, np.int64)])
-                summary.merge(np.concatenate([once, often]), count)
+            for row in range(batch.num_rows):
+                part, once, often, count = (column[row].as_py() for column in batch.columns)
+                codes += [np.frombuffer(once, np.uint32), np.frombuffer(often, np.uint32)]
+                counts += [np.ones(len(codes[-2]), np.int64), np.frombuffer(count, np.int64)]
+                size += len(counts[-2]) + len(counts[-1])
+                if size >= PLACES:
+                    summary.merge(np.concatenate(codes), np.concatenate(counts))
+                    codes, counts, size = [], [], 0
+        if codes:
+            summary.merge(np.concatenate(codes), np.concatenate(counts))
         short = np.uint64(part << 32) | summary.frequent().astype(np.uint64)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_filter_places(short)).astype(np.int64))], ["place"])
 

@@ -78,10 +78,10 @@ def phrases_of(rows: list[tuple], threshold: int, best: int) -> list[tuple]:
     return sorted(result)
 
 
-@pytest.mark.parametrize("capacity", [None, 64])
-def test_phrases_equal_plain_counts(spark, monkeypatch, capacity):
-    if capacity:  # summaries that are full all the time
-        monkeypatch.setattr(phrases, "PARTITION_RUNS", 5 * capacity // 2)
+@pytest.mark.parametrize("places", [None, 64])
+def test_phrases_equal_plain_counts(spark, monkeypatch, places):
+    if places:  # summaries that are full all the time
+        monkeypatch.setattr(phrases, "PLACES", places)
         monkeypatch.setattr(phrases, "SORTED_RUNS", 500)
     made = random.Random(5)
     words = [*"aBcdefg", "ÉTÉ", "été", "über", " "]
