@@ -8,8 +8,8 @@ then verified: item and document are laid over each other at the hit.  Of all
 stretches with at least four equal words for each different one, the one with
 the most equal words must hold enough of them.
 
-Words are runs of letters and digits in lower case, so punctuation and case do
-not hide a passage.
+Words are runs of letters and digits in lower case, so case, punctuation and
+special blanks, such as no-break spaces, do not hide a passage.
 
 The benchmark is read in blocks of bounded size; each block is sent to the
 executors once and all documents pass it, so documents never move.  Missing
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfare.llm.tables import text_chunks, texts_of
-from skyfare.llm.word_codes import NOT_ALPHANUMERIC, Words, mixed, powers, words_of
+from skyfare.llm.word_codes import Words, mixed, powers, words_of
 
 #: Masks by the fewest words of the items they serve.  However 1 of 5, 2 of 10, or 3 of 15, 4 of 20
 #: and 5 of 25 words are replaced, one of the masks fits between them.  Longer stretches can be cut
@@ -125,7 +125,8 @@ class Passages:
 
 
 def normal_words(texts: pa.Array) -> Words:
-    return words_of(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+    """Runs of letters and digits of any script, in lower case."""
+    return words_of(pc.utf8_lower(texts), None)
 
 
 def best_stretch(equal: np.ndarray) -> tuple[int, int]:

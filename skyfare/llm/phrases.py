@@ -131,7 +131,11 @@ def frequent_runs(texts: DataFrame, threshold: int) -> tuple[int, np.ndarray]:
         held, size = [], 0
 
         def summed() -> pa.RecordBatch:
-            code, count = np.unique(np.concatenate(held), return_counts=True)
+            code = np.concatenate(held)
+            held.clear()
+            code.sort()
+            new = np.flatnonzero(np.diff(code, prepend=~code[:1]))
+            code, count = code[new], np.diff(new, append=len(code))
             part, low = code >> np.uint64(64 - bits), (code >> np.uint64(32 - bits)).astype(np.uint32)
             edge = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
             rows = [
@@ -147,7 +151,7 @@ def frequent_runs(texts: DataFrame, threshold: int) -> tuple[int, np.ndarray]:
             size += len(code)
             if size >= SORTED_RUNS:
                 yield summed()
-                held, size = [], 0
+                size = 0
         if size:
             yield summed()
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyfare.workspace import workspace_root
 
 #: Words remembered by each Python worker, and the longest that are.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 800_000, 64
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 100_000, 64
 
 
 class Remembered(dict):
@@ -69,6 +69,8 @@ def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iter
             stop = max(start + 1, int(np.searchsorted(size, base + limit, "right")))
             yield batch.slice(start, stop - start)
             start, base = stop, int(size[stop - 1])
+    # Spark uses its workers again; what this stage has freed goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 #: Bits of the filter that ``likely_among`` broadcasts: 8 MB at any size of the tables.

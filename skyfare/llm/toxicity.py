@@ -5,8 +5,11 @@ So a document is a bag of sentences: each sentence has its own probability,
 from the sum of the weights of its words and word stems, and the document is toxic if any of
 them is (noisy-or, one minus the product of the complements).  The weights are
 fitted on document labels alone, by gradient steps on the likelihood, and then
-tell which sentences are to blame.  A sentence without any weighted word has
-probability 0, so a clean text does not become toxic by its length.
+tell which sentences are to blame.
+
+Doubtful sentences add up only when they stand close together: a text scores as
+its worst passage of a few sentences does.  A sentence without any weighted word
+has probability 0.  So a clean text does not become toxic by its length.
 
 Weights are never negative: words can only make a sentence worse.  A stem, the
 first five to eight bytes of a longer word, lets inflected forms share a weight.
@@ -40,6 +43,8 @@ STEPS, STEP_SIZE, PRICE = 100, 0.1, 0.5
 #: Probability, in fitting, that a document is labelled toxic for no word in it.
 UNEXPLAINED = 0.01
 THRESHOLD = 0.3
+#: Neighbouring sentences whose probabilities are joined in a score.
+PASSAGE = 16
 SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
 
@@ -87,7 +92,11 @@ class ToxicityModel(NamedTuple):
     def scores(self, s: Sentences, texts: int) -> tuple[np.ndarray, np.ndarray]:
         """Probability of every text, and of every sentence."""
         clean = clean_chance(np.bincount(s.sentence, self.weight[s.bucket], len(s.text)), self.bias)
-        return 0 - np.expm1(np.bincount(s.text, clean, texts)), 0 - np.expm1(clean)
+        total = np.concatenate([[0], np.cumsum(clean)])
+        start, end = np.arange(len(clean)), np.searchsorted(s.text, s.text, "right")
+        least = np.zeros(texts)
+        np.minimum.at(least, s.text, total[np.minimum(start + PASSAGE, end)] - total[start])
+        return 0 - np.expm1(least), 0 - np.expm1(clean)
 
 
 def _parts(texts: pa.Array) -> Iterator[tuple[int, Sentences]]:

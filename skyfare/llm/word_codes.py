@@ -9,6 +9,7 @@ a cost that does not depend on the length of the run.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -28,6 +29,30 @@ WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
+@lru_cache(1)
+def _symbols() -> np.ndarray:
+    """Which characters are no letter, mark or digit of any script; the last entry stands for all beyond the table."""
+    return np.array([unicodedata.category(chr(i))[0] not in "LMN" for i in range(0x20000)] + [False])
+
+
+def alphanumeric(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to letters, marks and digits of any script.
+
+    Spaces, dashes and quotation marks beyond ASCII are gaps like those within.
+    """
+    inside = ~NOT_ALPHANUMERIC[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    point = data[lead].astype(np.int64) & (0x7F >> size)
+    for i in range(1, 4):
+        more = size > i
+        point[more] = point[more] << 6 | data[lead[more] + i] & 0x3F
+    symbol = _symbols()[np.minimum(point, 0x20000)]
+    for i in range(4):
+        inside[lead[symbol & (size > i)] + i] = False
+    return inside
+
+
 @lru_cache(12)
 def _powers(base: int, size: int) -> np.ndarray:
     table = np.full(size, base, np.uint64)
@@ -75,10 +100,10 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, start - start[0]
 
 
-def words_of(texts: pa.Array, gap: np.ndarray = WHITE_SPACE) -> Words:
-    """Find and encode all words; ``gap`` tells the bytes that separate them."""
+def words_of(texts: pa.Array, gap: np.ndarray | None = WHITE_SPACE) -> Words:
+    """Find and encode all words; ``gap`` tells the bytes between them, None: all but letters and digits."""
     data, text_start = bytes_of(texts)
-    inside = ~gap[data]
+    inside = alphanumeric(data) if gap is None else ~gap[data]
     head, tail = inside.copy(), inside.copy()
     head[1:] &= ~inside[:-1]
     tail[:-1] &= ~inside[1:]
