@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyfare.workspace import workspace_root
 
 #: Words remembered by each Python worker, and the longest that are.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 100_000, 64
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 64
 
 
 class Remembered(dict):
