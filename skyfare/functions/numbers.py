@@ -17,14 +17,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
+WHITE_SPACE = " \t\n\v\f\r"
 #: Digits with an optional sign, point and exponent; a cast alone would also take "1d" and "NaN".
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def number_text(col: Column) -> Column:
     """Text of a number with surrounding white space removed."""
-    return F.trim(col.cast("string"))
+    return F.btrim(col.cast("string"), F.lit(WHITE_SPACE))
 
 
 def to_double(col: Column, source_type: T.DataType | None = None) -> Column:

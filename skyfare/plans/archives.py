@@ -13,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from skyfare.operators.segments import fare_segments
 from skyfare.schemas import LEG_SCHEMA, SEGMENT_SCHEMA, TICKET_SCHEMA
 from skyfare.sources import archives as Z
-from skyfare.sources.stage import read_stage, write_stage
+from skyfare.sources.stage import read_stage, stored, write_stage
 from skyfare.sources.tables import read_legs, read_table, read_tickets
 from skyfare.workspace import table_location
 
@@ -52,8 +52,7 @@ def malformed_row_quarantine_job(spark: SparkSession, data_dir: str, out_root: s
     """Write the rejected ticket and coupon lines to the quarantine table."""
     records = archive_records(archive_listing(spark, data_dir), ("ticket", "coupon"))
     path = table_location(spark, data_dir, "quarantine", out_root)
-    write_stage(Z.quarantine(records), path)
-    return spark.read.parquet(path)
+    return stored(Z.quarantine(records), path)
 
 
 def late_filing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from skyfare.model import search as SR
 from skyfare.model import split as SP
 from skyfare.operators import quotes as Q
 from skyfare.schemas import LABEL, NUMERIC_FEATURES, PREDICTION_SCHEMA, SEGMENT_KEYS, SEGMENT_SCHEMA
-from skyfare.sources.stage import read_stage, write_stage
+from skyfare.sources.stage import current_version, read_stage, write_stage
 from skyfare.plans.segments import FARE_SEGMENTS_SQL, fare_segments_job
 from skyfare.sources.tables import read_table
 from skyfare.workspace import table_location
@@ -113,13 +112,9 @@ def _fingerprint(**config) -> str:
 
 
 def _load_tuned(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame] | None:
-    try:
-        search = spark.read.schema(SR.SEARCH_SCHEMA).parquet(f"{base}/search")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if current_version(spark, f"{base}/search") is None:
         return None
-    return PipelineModel.load(f"{base}/model"), search
+    return PipelineModel.load(f"{base}/model"), read_stage(spark, f"{base}/search", SR.SEARCH_SCHEMA)
 
 
 def content_tag(rows: DataFrame) -> str:
@@ -147,7 +142,7 @@ def tuned_model(spark: SparkSession, train: DataFrame, base: str, seed: int = DE
     model, search = SR.random_search(train, n_iter, folds, seed, progress=f"{base}/folds-{seed}-{n_iter}-{folds}")
     model.write().overwrite().save(f"{base}/model")
     write_stage(search, f"{base}/search")
-    return PipelineModel.load(f"{base}/model"), spark.read.schema(SR.SEARCH_SCHEMA).parquet(f"{base}/search")
+    return PipelineModel.load(f"{base}/model"), read_stage(spark, f"{base}/search", SR.SEARCH_SCHEMA)
 
 
 def model_base(spark: SparkSession, data_dir: str, seed: int, out_root: str | None = None,

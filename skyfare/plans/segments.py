@@ -7,8 +7,6 @@ boundary and run the operators of :mod:`skyfare.operators.legs` and
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +26,11 @@ def segments_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_segments_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Build the fare segments and write them as the segments table.
 
-    With ``out_root`` the table there is replaced; otherwise every run writes a
-    folder of its own, so results that read an earlier table stay readable.
-    Returns the table as read back, so downstream work starts from the written
-    rows.
+    The new table replaces the previous one; results that read that one stay
+    readable.  Returns the table as read back, so downstream work starts from
+    the written rows.
     """
-    path = table_location(spark, data_dir, "segments" if out_root else f"segments-{uuid.uuid4().hex}", out_root)
+    path = table_location(spark, data_dir, "segments", out_root)
     write_stage(segments_frame(spark, data_dir), path)
     return read_stage(spark, path, SEGMENT_SCHEMA)
 
@@ -137,7 +134,7 @@ def typed_coupon_landing_job(spark: SparkSession, data_dir: str, out_root: str |
     path = table_location(spark, data_dir, "coupon_legs_typed", out_root)
     legs = typed_legs(read_table(spark, data_dir, "coupon_legs"))
     write_stage(legs, path, partition_by=["year", "quarter"])
-    return spark.read.schema(LEG_SCHEMA).parquet(path).select(*LEG_SCHEMA.fieldNames())
+    return read_stage(spark, path, LEG_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an

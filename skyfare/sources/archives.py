@@ -71,8 +71,12 @@ INVENTORY_SCHEMA = T.StructType(
 # Lines handed from Python to Spark per Arrow batch.
 LINES_PER_BATCH = 50_000
 
-# A comma and the CSV field after it: double-quoted ("" escapes a quote) or unquoted text.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Text between double quotes, where "" stands for a quote.  Possessive quantifiers never
+# step back, so fields of any length take linear time and no stack.
+QUOTED = r'(?:[^"]++|"")*+'
+# A comma and the CSV field after it.  A quote that is never closed reaches to the end of the line,
+# and text after the closing quote still belongs to the field.
+CSV_FIELD = rf',("{QUOTED}"?+[^,]*+|[^,]*+)'
 
 
 def read_archive_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -219,13 +223,12 @@ def split_csv_fields(line: Column) -> Column:
     """Quote-aware fields of a CSV line, quotes removed; the empty field after
     a trailing comma counts."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
-        ).otherwise(f),
-    )
+
+    def value(field: Column) -> Column:
+        quoted = F.replace(F.regexp_extract(field, f'^"({QUOTED})', 1), F.lit('""'), F.lit('"'))
+        return F.concat(quoted, F.regexp_replace(field, f'^"{QUOTED}"?+', ""))
+
+    return F.transform(raw, lambda field: F.when(field.startswith('"'), value(field)).otherwise(field))
 
 
 def _kind_column(member: Column) -> Column:

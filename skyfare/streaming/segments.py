@@ -40,7 +40,7 @@ from skyfare.functions.numbers import money_round_half_up
 from skyfare.operators.legs import eligible_legs, lowest_fares
 from skyfare.operators.segments import FARE_BAND_HIGH, FARE_BAND_LOW
 from skyfare.schemas import SEGMENT_KEYS, SEGMENT_SCHEMA
-from skyfare.sources.stage import write_stage
+from skyfare.sources.stage import stored
 from skyfare.sources.tables import typed_legs
 
 # Exact type of fare sums: a fare has at most six decimals.
@@ -191,8 +191,7 @@ def start_segment_stream(legs_stream: DataFrame, tickets: DataFrame, out_dir: st
     spark = legs_stream.sparkSession
     # The static side is reduced once and stored, so micro-batches join a small
     # table instead of re-aggregating every ticket on each trigger.
-    write_stage(lowest_fares(tickets), f"{out_dir}/fares")
-    fares = spark.read.parquet(f"{out_dir}/fares")
+    fares = stored(lowest_fares(tickets), f"{out_dir}/fares")
     totals_dir = f"{out_dir}/totals"
 
     def apply_changes(changes: DataFrame, batch_id: int) -> None:

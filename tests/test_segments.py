@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyfare.operators import legs as L
 from skyfare.operators import segments as S
 from skyfare.plans import segments as PS
+from skyfare.sources.stage import current_version
 from skyfare.sources.tables import typed_legs, typed_tickets
 from tests import golden
 from tests.oracle import assert_same_rows, rows_of
@@ -92,4 +93,4 @@ def test_typed_landing_is_partitioned_by_period(spark, tiny, scratch):
 
     PS.typed_coupon_landing_job(spark, tiny, out_root=scratch)
     root = [d for d, _, _ in os.walk(scratch) if d.endswith("coupon_legs_typed")][0]
-    assert any(name.startswith("year=") for name in os.listdir(root))
+    assert any(name.startswith("year=") for name in os.listdir(current_version(spark, root)))
