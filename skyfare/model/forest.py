@@ -1,67 +1,39 @@
 """The fare model pipeline: preprocessing plus a random forest regressor.
 
-Rows are unweighted and the label is the segment mean fare.  MLlib's forest
-is trained level by level as distributed aggregations over the rows, so the
-training data never has to fit on one machine.  Depth and tree count are the
-tuned settings.  MLlib cannot bound the size of a node before splitting it,
-so a minimum of rows per child stands in for that rule.
-
-Each split draws a random subset of the features (``sqrt`` of their number by
-default).  The feature vector holds one indicator per route, so it has
-thousands of entries; MLlib's per-node work grows with the features a split
-examines, and examining all of them makes deep, wide forests orders of
-magnitude slower.  ``feature_subset="all"`` restores exhaustive splits.
+Rows are unweighted and the label is the segment mean fare.  Every split tries
+all features, every route, carrier and fare class among them, and nodes of at
+least 23 rows are split.  Depth and tree count are the tuned settings.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfare.model.features import preprocessing_stages
-from skyfare.schemas import LABEL
+from skyfare.model.features import indexing_stages
+from skyfare.model.trees import SAMPLE_ROWS, CategoryForest
+from skyfare.schemas import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
 DEFAULT_TREES = 100
 DEFAULT_DEPTH = 16
-DEFAULT_MIN_ROWS_PER_CHILD = 8
-DEFAULT_MAX_BINS = 32
-DEFAULT_FEATURE_SUBSET = "sqrt"
-
-
-def fare_forest(num_trees: int = DEFAULT_TREES, max_depth: int = DEFAULT_DEPTH, seed: int = 42,
-                min_rows_per_child: int = DEFAULT_MIN_ROWS_PER_CHILD,
-                max_bins: int = DEFAULT_MAX_BINS,
-                feature_subset: str = DEFAULT_FEATURE_SUBSET, leaf_col: str = "") -> RandomForestRegressor:
-    """The forest estimator with the model's fixed settings.
-
-    With ``leaf_col``, the fitted forest also adds each tree's leaf number.
-    """
-    return RandomForestRegressor(
-        featuresCol="features",
-        labelCol=LABEL,
-        predictionCol="prediction",
-        leafCol=leaf_col,
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy=feature_subset,
-        minInstancesPerNode=min_rows_per_child,
-        maxBins=max_bins,
-        seed=seed,
-    )
+DEFAULT_MIN_ROWS = 23
 
 
 def fare_pipeline(strategy: str = "mean", num_trees: int = DEFAULT_TREES, max_depth: int = DEFAULT_DEPTH,
-                  seed: int = 42, **forest_kwargs) -> Pipeline:
+                  seed: int = 42, min_rows: int = DEFAULT_MIN_ROWS, sample_rows: int = SAMPLE_ROWS) -> Pipeline:
     """Preprocessing and forest as one estimator, refit as a whole on any rows."""
-    return Pipeline(stages=preprocessing_stages(strategy) + [fare_forest(num_trees, max_depth, seed, **forest_kwargs)])
+    forest = CategoryForest(
+        numberCols=[f"{c}__scaled" for c in NUMERIC_FEATURES], categoryCols=[f"{c}__idx" for c in CATEGORICAL_FEATURES],
+        labelCol=LABEL, numTrees=num_trees, maxDepth=max_depth, minRows=min_rows, sampleRows=sample_rows, seed=seed,
+    )
+    return Pipeline(stages=indexing_stages(strategy) + [forest])
 
 
 def forest_fit(train: DataFrame, strategy: str = "mean", num_trees: int = DEFAULT_TREES,
-               max_depth: int = DEFAULT_DEPTH, seed: int = 42, **forest_kwargs) -> PipelineModel:
+               max_depth: int = DEFAULT_DEPTH, seed: int = 42, **settings) -> PipelineModel:
     """Fit preprocessing and one forest on training segments."""
-    return fare_pipeline(strategy, num_trees, max_depth, seed, **forest_kwargs).fit(train)
+    return fare_pipeline(strategy, num_trees, max_depth, seed, **settings).fit(train)
 
 
 PREDICTION_COLUMNS = ["itinerary", "quarter", "rp_carrier", "fare_class", "passengers"]

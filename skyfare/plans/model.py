@@ -151,8 +151,7 @@ def model_base(spark: SparkSession, data_dir: str, seed: int, out_root: str | No
     from skyfare import __version__
 
     tag = _fingerprint(seed=seed, n_iter=SR.DEFAULT_ITERATIONS, folds=SR.DEFAULT_FOLDS, name=name,
-                       version=__version__, min_rows_per_child=FR.DEFAULT_MIN_ROWS_PER_CHILD,
-                       max_bins=FR.DEFAULT_MAX_BINS, feature_subset=FR.DEFAULT_FEATURE_SUBSET)
+                       version=__version__, min_rows=FR.DEFAULT_MIN_ROWS, sample_rows=FR.SAMPLE_ROWS, features="all")
     return table_location(spark, data_dir, f"{name}-{tag}", out_root)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -14,7 +14,7 @@ from skyfare.model import features as FT
 from skyfare.model import forest as FR
 from skyfare.model import search as SR
 from skyfare.model import split as SP
-from skyfare.model.subforests import cut_leaf_values, with_subforest_predictions
+from skyfare.model.trees import Forest, Nodes, grow_tree
 from skyfare.plans.segments import segments_frame
 from skyfare.schemas import SEGMENT_KEYS
 
@@ -105,7 +105,7 @@ def test_forest_beats_mean_and_stays_in_range(fitted):
     assert lo <= p_lo and p_hi <= hi
     model_rmse = FR.rmse(scored).first().rmse
     base = scored.select(F.sqrt(F.avg((F.lit(mean) - F.col("avg_fare")) ** 2))).first()[0]
-    assert 0 < model_rmse < base
+    assert 0 < model_rmse < 0.75 * base
 
 
 def test_saved_model_predicts_the_same(fitted):
@@ -145,32 +145,66 @@ def test_random_search_marks_one_best(spark, fitted, scratch, monkeypatch):
     assert SR.settings_of(model) == (best[0].imputer, best[0].num_trees, best[0].max_depth)
 
 
-def test_smaller_forests_predict_as_their_trees(fitted):
-    _, holdout, model, _ = fitted
-    forest = model.stages[-1].copy()
-    forest.setLeafCol("leaves")
-    rows = PipelineModel(model.stages[:-1]).transform(holdout.limit(50))
-    got = with_subforest_predictions(rows, forest, [1, 5, 32], [0, 8]).select("features", "prediction", "predictions").collect()
-    assert len(got) == 50
-    trees = forest.trees
-    for row in got[:5]:
-        whole = [tree.predict(row.features) for tree in trees]
-        assert row.predictions[1] == pytest.approx(whole[0])
-        assert row.predictions[3] == pytest.approx(sum(whole[:5]) / 5)
-    for row in got:
-        assert row.predictions[5] == pytest.approx(row.prediction)
-    # Cut at the root, a forest gives every row the same price.
-    assert len({row.predictions[4] for row in got}) == 1
-
-
-def test_cut_leaves_take_the_value_of_their_ancestor():
-    nodes = pd.DataFrame(
-        [(0, 0, 5.0, 1, 4), (0, 1, 3.0, 2, 3), (0, 2, 1.0, -1, -1), (0, 3, 4.0, -1, -1), (0, 4, 9.0, -1, -1),
-         (1, 0, 7.0, -1, -1)],
-        columns=["tree", "id", "prediction", "left", "right"])
-    first, values = cut_leaf_values(nodes, [0, 1, 2])
-    assert first.tolist() == [0, 3]
-    assert values.tolist() == [[5, 3, 1], [5, 3, 4], [5, 9, 9], [7, 7, 7]]
+def naive_tree(x, y, weight, numbers, depth, min_rows):
+    """Value of every row, from trying all splits of a node one by one."""
+    value = np.full(len(y), np.average(y, weights=weight))
+
+    def loss(part):
+        return np.sum(weight[part] * (y[part] - np.average(y[part], weights=weight[part])) ** 2)
+
+    best = loss(np.full(len(y), True)) * (1 - 1e-9), None
+    for j in range(x.shape[1] if depth and len(y) >= min_rows else 0):
+        for v in np.unique(x[:, j]):
+            left = x[:, j] <= v if j < numbers else x[:, j] == v
+            if not left.all() and (total := loss(left) + loss(~left)) < best[0] - 1e-7:
+                best = total, left
+    if best[1] is not None:
+        for part in (best[1], ~best[1]):
+            value[part] = naive_tree(x[part], y[part], weight[part], numbers, depth - 1, min_rows)
+    return value
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_tree_takes_the_best_of_all_splits(seed):
+    made = np.random.default_rng(seed)
+    x = np.column_stack([made.normal(size=150).round(1), made.integers(0, 4, 150), made.integers(0, 30, 150), made.integers(0, 3, 150)]).astype(float)
+    y = 50 * (x[:, 2] % 7 == 0) + 9 * x[:, 0] + made.normal(size=150)
+    weight = made.poisson(1.0, 150)
+    drawn = weight > 0
+    for depth, least in ((0, 2), (1, 2), (4, 20), (9, 2)):
+        nodes = grow_tree(x, y, weight, 2, depth, least)
+        forest = Forest(nodes, np.array([0]), 2, depth)
+        expected = naive_tree(x[drawn], y[drawn], weight[drawn], 2, depth, least)
+        assert forest.predict(x[drawn], [1], [depth])[:, 0, 0] == pytest.approx(expected)
+
+
+def test_smaller_forests_are_parts_of_a_larger_one(fitted):
+    train, holdout, model, _ = fitted
+    *stages, forest = model.stages
+    rows = PipelineModel(stages).transform(holdout.limit(50))
+    got = [r[0] for r in rows.select(forest.predictions([1, 5, 32], [0, 3, 8], rows)).collect()]
+    assert len(got) == 50 and len({row[0] for row in got}) == 1
+    # Trees do not depend on how many others grow beside them, nor on how deep they may grow later.
+    small = FR.forest_fit(train.repartition(3), "mean", 2, 3, 42).stages[-1]
+    both = [r[0] for r in rows.select(forest.predictions([2], [3], rows)).collect()]
+    assert [row[0] for row in both] == pytest.approx([r.prediction for r in small.transform(rows).collect()])
+    assert [row[8] for row in got] == pytest.approx([r.prediction for r in forest.transform(rows).collect()])
+
+
+def test_trees_are_cut_and_averaged():
+    """Two trees made by hand: one split at 2 and then by category 7, and a single leaf."""
+    nodes = Nodes(np.array([0, 1, 0, 0, 0, 0]), np.array([2.0, 7, np.inf, np.inf, np.inf, np.inf]),
+                  np.array([1, 3, 2, 3, 4, 5]), np.array([5.0, 3, 9, 1, 4, 7]))
+    forest = Forest(nodes, np.array([0, 5]), 1, 2)
+    found = forest.predict(np.array([[1.0, 7], [2, 8], [3, 7]]), [1, 2], [0, 1, 2])
+    assert found[:, 0].tolist() == [[5, 3, 1], [5, 3, 4], [5, 9, 9]]
+    assert found[:, 1].tolist() == [[6, 5, 4], [6, 5, 5.5], [6, 8, 8]]
+
+
+def test_forest_of_a_sample_covers_all_rows(fitted):
+    train, holdout, _, _ = fitted
+    model = FR.forest_fit(train, "mean", 32, 8, 42, sample_rows=400)
+    assert FR.rmse(model.transform(holdout)).first().rmse < FR.mean_predictor_rmse(holdout).first().rmse
 
 
 def test_sampled_settings_are_distinct_grid_points():
