@@ -142,3 +142,21 @@ def uncovered_requests(requests: DataFrame, priced: DataFrame) -> DataFrame:
     """Valid requests whose route has no priced row (a left anti join)."""
     asked = normalized_requests(requests).where(F.col("status") == "ok")
     return asked.join(priced.select("itinerary"), "itinerary", "left_anti")
+
+
+def quote_accuracy(quotes: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per route: scored ``bookings``, its ``quote``, ``avg_paid`` and the ``rmse`` between them.
+
+    A booking counts once however often it was delivered, and only when its
+    request got a price and the fare paid is known.  Award tickets (0) count.
+    """
+    paid = bookings.where("paid_cents is not null").select("booking_id", "request_id", "paid_cents")
+    paid = paid.dropDuplicates(["booking_id"]).withColumn("paid", F.col("paid_cents") / 100)
+    scored = paid.join(quotes.where("status = 'ok'"), "request_id")
+    miss = F.col("avg_price") - F.col("paid")
+    return scored.groupBy("itinerary").agg(
+        F.count("*").alias("bookings"),
+        F.max("avg_price").alias("quote"),
+        F.avg("paid").alias("avg_paid"),
+        F.sqrt(F.avg(miss * miss)).alias("rmse"),
+    )

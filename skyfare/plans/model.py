@@ -20,10 +20,11 @@ from skyfare.model import features as FT
 from skyfare.model import forest as FR
 from skyfare.model import search as SR
 from skyfare.model import split as SP
+from skyfare.model.drivers import feature_importance
 from skyfare.operators import quotes as Q
 from skyfare.schemas import LABEL, NUMERIC_FEATURES, PREDICTION_SCHEMA, SEGMENT_KEYS, SEGMENT_SCHEMA
-from skyfare.sources.stage import current_version, read_stage, write_stage
-from skyfare.plans.segments import FARE_SEGMENTS_SQL, fare_segments_job
+from skyfare.sources.stage import current_version, read_stage, stored, write_stage
+from skyfare.plans.segments import FARE_SEGMENTS_SQL, fare_segments_job, segments_by_year_job
 from skyfare.sources.tables import read_table
 from skyfare.workspace import table_location
 
@@ -228,6 +229,38 @@ def batch_score_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     return read_stage(spark, f"{base}/predictions_all", PREDICTION_SCHEMA)
 
 
+def fare_drivers_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                     out_root: str | None = None) -> DataFrame:
+    """How much worse the tuned model prices the holdout when one feature is scrambled."""
+    base = model_base(spark, data_dir, seed, out_root)
+    train, holdout = _stage_split(spark, fare_segments_job(spark, data_dir, out_root), base, seed)
+    model, _ = tuned_model(spark, train, base, seed)
+    return feature_importance(model, holdout, seed)
+
+
+def forecast_latest(segments: DataFrame, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Price the segments of the latest survey period with a model tuned on all earlier ones.
+
+    ``segments`` has a survey ``year`` beside the segment columns.  Without an
+    earlier period there is nothing to learn from, and the result is empty.
+    """
+    period = F.struct("year", "quarter")
+    latest = segments.agg(F.max(period).alias("latest")).first()["latest"]
+    known = F.lit(False) if latest is None else period < F.struct(*(F.lit(v).cast("int") for v in latest))
+    train, test = segments.where(known), segments.where(~known)
+    if train.isEmpty():
+        return segments.limit(0).withColumn("price", F.lit(None).cast("double"))
+    model, _ = tuned_model(segments.sparkSession, train, base, seed)
+    return model.transform(test).select(*segments.columns, F.col("prediction").alias("price"))
+
+
+def next_quarter_forecast_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                              out_root: str | None = None) -> DataFrame:
+    """Prices for the latest survey quarter, learned from all earlier quarters."""
+    base = model_base(spark, data_dir, seed, out_root, name="forecast_model")
+    return forecast_latest(stored(segments_by_year_job(spark, data_dir), f"{base}/segments"), base, seed)
+
+
 def archive_to_quotes_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                           out_root: str | None = None) -> DataFrame:
     """Zip downloads to segments, tuned model, holdout prices and request quotes."""

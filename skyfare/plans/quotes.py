@@ -156,3 +156,18 @@ SELECT itinerary, quarter, rp_carrier, passengers, weighted_fare,
                                ORDER BY passengers DESC NULLS LAST, rp_carrier ASC NULLS LAST) AS INTEGER) AS rank
 FROM c
 """
+
+
+def quote_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, how far the quotes lie from the fares that travellers then paid."""
+    return Q.quote_accuracy(route_quotes_job(spark, data_dir), read_table(spark, data_dir, "fare_bookings"))
+
+
+QUOTE_ACCURACY_SQL = """
+SELECT itinerary, count(*) AS bookings, max(avg_price) AS quote, avg(paid_cents / 100) AS avg_paid,
+       sqrt(avg((avg_price - paid_cents / 100) ** 2)) AS rmse
+FROM (SELECT DISTINCT booking_id, request_id, paid_cents FROM fare_bookings) b
+JOIN (""" + ROUTE_QUOTES_SQL + """) q USING (request_id)
+WHERE paid_cents IS NOT NULL AND q.status = 'ok'
+GROUP BY itinerary
+"""

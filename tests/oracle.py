@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["coupon_legs", "itin_tickets", "fare_requests", "survey_archives"]
+TABLES = ["coupon_legs", "itin_tickets", "fare_requests", "survey_archives", "fare_bookings"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
