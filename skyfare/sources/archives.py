@@ -1,17 +1,17 @@
 """Zip downloads of the survey, read in place on the executors.
 
 New survey quarters arrive as zip archives holding CSV members.  Spark's CSV
-reader cannot open zip files, so the one step that runs Python is opening the
-archives: :func:`zip_csv_lines` streams the lines of every CSV member out of
-each archive in bounded batches (``mapInPandas``).  Everything after that -
-field splitting, header binding, malformed-line checks and typing - is
-built-in Spark SQL on the lines.
+reader cannot open zip files, so the steps that run Python are those that open
+archives: :func:`zip_members` cuts each archive into its members, still packed,
+and :func:`zip_csv_lines` streams the lines out of each member in bounded
+batches (``mapInPandas``).  Everything after that - field splitting, header
+binding, malformed-line checks and typing - is built-in Spark SQL on the lines.
 
 Input is a binary-file listing with ``path`` and ``content`` columns, as given
 by ``spark.read.format("binaryFile")``; see :func:`read_archive_folder`.
-Each archive is one row, so it is opened by one task; rows are dealt out by
-path first, so the archives of a batch spread over the cluster.  An archive must fit in task memory, which
-``binaryFile`` already requires (2 GiB per file).
+Archives are dealt out by path and members by path and name, so an archive of
+ten members is unpacked by up to ten tasks.  An archive must fit in task memory,
+which ``binaryFile`` already requires (2 GiB per file); unpacked, it need not.
 
 Rules:
 
@@ -30,6 +30,7 @@ Rules:
 from __future__ import annotations
 
 import io
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -57,6 +58,16 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
+MEMBER_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("member", T.StringType(), False),
+        T.StructField("data", T.BinaryType(), False),
+        T.StructField("packed", T.BooleanType(), False),
+        T.StructField("crc", T.LongType(), False),
+    ]
+)
+
 INVENTORY_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType(), False),
@@ -71,6 +82,9 @@ INVENTORY_SCHEMA = T.StructType(
 # Lines handed from Python to Spark per Arrow batch.
 LINES_PER_BATCH = 50_000
 
+# Bytes of a member unpacked at once, and the flag of an encrypted member.
+PIECE, ENCRYPTED = 1 << 20, 1
+
 # Text between double quotes, where "" stands for a quote.  Possessive quantifiers never
 # step back, so fields of any length take linear time and no stack.
 QUOTED = r'(?:[^"]++|"")*+'
@@ -121,15 +135,8 @@ def _member_lines(zf: zipfile.ZipFile, name: str) -> Iterator[str]:
             yield raw.decode("utf-8", errors="replace")
 
 
-def _csv_lines_batches(batches: Iterator[pd.DataFrame], kinds: tuple[str, ...] | None) -> Iterator[pd.DataFrame]:
-    cols: dict[str, list] = {"path": [], "member": [], "line_number": [], "line": [], "header_line": []}
-
-    def flush() -> pd.DataFrame:
-        out = pd.DataFrame(cols)
-        for v in cols.values():
-            v.clear()
-        return out.astype({"line_number": "int32"})
-
+def _members(batches: Iterator[pd.DataFrame], kinds: tuple[str, ...] | None) -> Iterator[pd.DataFrame]:
+    """The CSV members of every archive as they lie in it."""
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             zf = _open_zip(path, content)
@@ -138,20 +145,69 @@ def _csv_lines_batches(batches: Iterator[pd.DataFrame], kinds: tuple[str, ...] |
             with zf:
                 for info in zf.infolist():
                     name = info.filename
-                    if not name.endswith(".csv") or info.is_dir():
+                    if not name.endswith(".csv") or info.is_dir() or (kinds is not None and member_kind(name) not in kinds):
                         continue
-                    if kinds is not None and member_kind(name) not in kinds:
-                        continue
-                    header = ""
-                    for i, line in enumerate(_member_lines(zf, name), start=1):
-                        header = header if i > 1 else line
-                        cols["path"].append(path)
-                        cols["member"].append(name)
-                        cols["line_number"].append(i)
-                        cols["line"].append(line)
-                        cols["header_line"].append(header)
-                        if len(cols["line"]) >= LINES_PER_BATCH:
-                            yield flush()
+                    packed = info.compress_type == zipfile.ZIP_DEFLATED and not info.flag_bits & ENCRYPTED
+                    if packed:
+                        # Before the data, the member has a header of 30 bytes, its name and extra fields.
+                        start = info.header_offset + 30 + sum(struct.unpack_from("<HH", content, info.header_offset + 26))
+                        data = content[start : start + info.compress_size]
+                    else:
+                        data = zf.read(info)
+                    yield pd.DataFrame([(path, name, data, packed, info.CRC)], columns=MEMBER_SCHEMA.fieldNames())
+
+
+def _unpacked(data: bytes, packed: bool, crc: int) -> Iterator[bytes]:
+    """A member's bytes, a megabyte at a time; a damaged member raises BadZipFile."""
+    unzip, check, at = zlib.decompressobj(-zlib.MAX_WBITS), 0, 0
+    waiting = b""
+    while at < len(data) or waiting:
+        if not waiting:
+            waiting, at = data[at : at + PIECE], at + PIECE
+        part = unzip.decompress(waiting, PIECE) if packed else waiting
+        waiting = unzip.unconsumed_tail if packed else b""
+        check = zlib.crc32(part, check)
+        yield part
+    if packed:
+        part = unzip.flush()
+        check = zlib.crc32(part, check)
+        yield part
+    if check != crc:
+        raise zipfile.BadZipFile("a member of an archive is damaged")
+
+
+def _lines_of(parts: Iterator[bytes]) -> Iterator[str]:
+    """Lines of UTF-8 text without their ends, LF or CRLF."""
+    begun = []
+    for part in parts:
+        first, *rest = part.split(b"\n")
+        begun.append(first)
+        if rest:
+            for raw in (b"".join(begun), *rest[:-1]):
+                yield raw.removesuffix(b"\r").decode("utf-8", errors="replace")
+            begun = [rest[-1]]
+    if last := b"".join(begun):
+        yield last.decode("utf-8", errors="replace")
+
+
+def _csv_lines_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols: dict[str, list] = {name: [] for name in LINE_SCHEMA.fieldNames()}
+
+    def flush() -> pd.DataFrame:
+        out = pd.DataFrame(cols)
+        for v in cols.values():
+            v.clear()
+        return out.astype({"line_number": "int32"})
+
+    for pdf in batches:
+        for path, name, data, packed, crc in pdf.itertuples(index=False, name=None):
+            header = ""
+            for i, line in enumerate(_lines_of(_unpacked(data, packed, crc)), start=1):
+                header = header if i > 1 else line
+                for column, value in zip(cols.values(), (path, name, i, line, header)):
+                    column.append(value)
+                if len(cols["line"]) >= LINES_PER_BATCH:
+                    yield flush()
     if cols["line"]:
         yield flush()
 
@@ -177,16 +233,23 @@ def readable(path: pd.Series, content: pd.Series) -> pd.Series:
     return pd.Series([complete(name, data) for name, data in zip(path, content)], dtype=bool)
 
 
-def zip_csv_lines(files: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
-    """Every line of every CSV member: path, member, line_number, line, and the member's header_line.
+def zip_members(files: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """The CSV members of all archives, one row each, still packed.
 
-    ``kinds`` limits the members read to some of ``ticket``, ``coupon`` and
-    ``other``, so a pass that needs only coupons never decompresses tickets.
+    ``kinds`` limits them to some of ``ticket``, ``coupon`` and ``other``.
     """
     def run(batches):
-        return _csv_lines_batches(batches, kinds)
+        return _members(batches, kinds)
+
+    return spread(files).mapInPandas(run, MEMBER_SCHEMA)
 
-    return spread(files).mapInPandas(run, LINE_SCHEMA)
+
+def zip_csv_lines(files: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """Every line of every CSV member: path, member, line_number, line, and the member's header_line.
+
+    A pass that needs only some ``kinds`` of members never unpacks the others.
+    """
+    return zip_members(files, kinds).repartition("path", "member").mapInPandas(_csv_lines_batches, LINE_SCHEMA)
 
 
 def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import io
 import random
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from skyfare.functions.numbers import to_count, to_double, to_integral
 from skyfare.plans.archives import incremental_segment_refresh_job
 from skyfare.plans.segments import fare_segments_job
 from skyfare.plans.trips import requote_after_refresh_job
+from skyfare.sources import archives as Z
 from skyfare.sources.archives import split_csv_fields
 from skyfare.sources.stage import current_version, read_stage, stored, write_stage
 
@@ -52,3 +55,29 @@ def test_earlier_results_stay_readable(spark, tiny):
     requote_after_refresh_job(spark, tiny).count()
     fare_segments_job(spark, tiny)
     assert (segments.count(), refreshed.count()) == before
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED, zipfile.ZIP_BZIP2])
+def test_members_of_one_archive_are_unpacked_apart(spark, monkeypatch, method):
+    monkeypatch.setattr(Z, "PIECE", 7)
+    texts = {f"m{i}.csv": "a,b\r\n" + "".join(f"{i},é{j}\n" for j in range(50 * i)) + "last" * (i % 2) for i in range(10)} | {"e.csv": "", "n.csv": "\n\n"}
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", method) as archive:
+        for name, text in texts.items():
+            archive.writestr(name, text)
+    files = spark.createDataFrame([("x.zip", buffer.getvalue())], "path string, content binary")
+    assert Z.zip_members(files).count() == len(texts)
+    found = {name: [] for name in texts}
+    for r in Z.zip_csv_lines(files).orderBy("member", "line_number").collect():
+        found[r.member].append(r.line)
+    assert found == {name: text.splitlines() for name, text in texts.items()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert Z.zip_csv_lines(files).select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_damaged_member_is_not_read_in_part():
+    with pytest.raises(zipfile.BadZipFile):
+        list(Z._unpacked(b"some bytes", False, 1))
