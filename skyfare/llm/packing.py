@@ -34,6 +34,9 @@ from skyfare.llm.tables import Remembered, text_chunks, texts_of
 #: A blank that continues or ends a run of white space belongs to that run, not to the next word.
 BLANK_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 
+#: Words that each Python worker remembers, some 40 MB.
+REMEMBERED_WORDS = 200_000
+
 #: How a byte-level tokenizer cuts text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NAMES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -73,7 +76,7 @@ class WordEncoder:
                              if text not in self.special},
             special_tokens={},
         )
-        self.words = Remembered(self.encode_word)
+        self.words = Remembered(self.encode_word, REMEMBERED_WORDS)
 
     def encode_word(self, word: str) -> bytes:
         """Token numbers of a word and the blank before it."""

@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 
 from skyfare.workspace import workspace_root
 
-#: Words remembered by each Python worker, and the longest that are.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 64
+#: Length of the longest texts that are remembered.
+REMEMBERED_LENGTH = 64
 
 
 class Remembered(dict):
-    """Results of ``work`` by text; texts over REMEMBERED_LENGTH are worked out each time."""
+    """Results of ``work`` for up to ``most`` texts; those over REMEMBERED_LENGTH are worked out each time."""
 
-    def __init__(self, work: Callable):
+    def __init__(self, work: Callable, most: int):
         super().__init__()
-        self.work = work
+        self.work, self.most = work, most
 
     def __missing__(self, text: str):
         result = self.work(text)
         if len(text) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
+            if len(self) >= self.most:
                 self.clear()
             self[text] = result
         return result

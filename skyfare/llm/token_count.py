@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from skyfare.llm.tables import Remembered, text_chunks, texts_of
 
+#: Words that each Python worker remembers, some 80 MB.
+REMEMBERED_WORDS = 800_000
 BLANK = "▁"
 RUNS = re.compile(f"{BLANK}+[^{BLANK}]*")
 
@@ -48,8 +50,8 @@ class PairMerger:
         self.rank = {piece: r for r, piece in enumerate(pieces)}
         #: Neighbouring characters that some piece holds; no merge joins any others.
         self.neighbours = {piece[i : i + 2] for piece in pieces for i in range(len(piece) - 1)}
-        self.words = Remembered(self.count_word)
-        self.parts = Remembered(self.count_part)
+        self.words = Remembered(self.count_word, REMEMBERED_WORDS)
+        self.parts = Remembered(self.count_part, REMEMBERED_WORDS)
 
     def count_part(self, part: str) -> int:
         """Tokens of characters that may all merge."""
