@@ -52,11 +52,13 @@ def base32_sha1(payload: Column) -> Column:
 
 def with_roles(pages: DataFrame) -> DataFrame:
     """Add ``digest`` and ``refers_to``, the largest key with an equal payload where that is another page."""
-    digests = saved(pages.select("page_id", base32_sha1(F.col("payload")).alias("digest")), "digests")
+    pages = pages.withColumn("digest", base32_sha1(F.col("payload")))
+    digests = saved(pages.select("page_id", "digest"), "digests")
     largest = saved(digests.groupBy("digest").agg(F.max("page_id").alias("largest")), "payloads")
     others = digests.join(largest, "digest").where("page_id < largest")
-    others = others.select("page_id", F.col("largest").alias("refers_to")).dropDuplicates(["page_id"])
-    return pages.join(saved(others, "revisits"), "page_id", "left").withColumn("digest", base32_sha1(F.col("payload")))
+    # By payload too: a key that stands for two pages may repeat one of them and be the only one with the other.
+    others = others.select("page_id", "digest", F.col("largest").alias("refers_to")).distinct()
+    return pages.join(saved(others, "revisits"), ["page_id", "digest"], "left")
 
 
 def _urn(key: Column) -> Column:
