@@ -60,3 +60,34 @@ def carrier_route_share(segments: DataFrame) -> DataFrame:
         F.when(total != 0, F.col("passengers") / total).alias("share"),
         F.row_number().over(ranked).cast("int").alias("rank"),
     )
+
+
+def carrier_entry_effect(segments: DataFrame) -> DataFrame:
+    """Fares of a route before and after a carrier starts to fly it.
+
+    ``segments`` carries the survey ``year``.  A carrier enters a route in its
+    first quarter there, if others flew the route in the quarter just before.
+    ``fare_before`` and ``fare_after`` cover all carriers, ``entrant_fare`` the
+    new one alone.  The windows run over sums per route, quarter and carrier.
+    """
+    paid = F.col("avg_fare").isNotNull() & F.col("passengers").isNotNull()
+    sums = segments.withColumn("period", F.col("year") * 4 + F.col("quarter")).groupBy(
+        "itinerary", "rp_carrier", "year", "quarter", "period"
+    ).agg(
+        F.sum(F.when(paid, F.col("avg_fare") * F.col("passengers"))).alias("money"),
+        F.sum(F.when(paid, F.col("passengers"))).alias("people"),
+    )
+    route = Window.partitionBy("itinerary").orderBy("period")
+    before, now = route.rangeBetween(-1, -1), route.rangeBetween(0, 0)
+
+    def fare(money, people):
+        return F.when(people != 0, money / people)
+
+    return sums.select(
+        "itinerary", "rp_carrier", "year", "quarter", "period",
+        F.min("period").over(Window.partitionBy("itinerary", "rp_carrier")).alias("_first"),
+        F.count(F.lit(1)).over(before).alias("_flown_before"),
+        fare(F.sum("money").over(before), F.sum("people").over(before)).alias("fare_before"),
+        fare(F.sum("money").over(now), F.sum("people").over(now)).alias("fare_after"),
+        fare(F.col("money"), F.col("people")).alias("entrant_fare"),
+    ).where("period = _first AND _flown_before > 0").drop("period", "_first", "_flown_before")

@@ -22,6 +22,7 @@ from skyfare.model import search as SR
 from skyfare.model import split as SP
 from skyfare.model.drivers import feature_importance
 from skyfare.operators import quotes as Q
+from skyfare.operators.medians import join_groups
 from skyfare.schemas import LABEL, NUMERIC_FEATURES, PREDICTION_SCHEMA, SEGMENT_KEYS, SEGMENT_SCHEMA
 from skyfare.sources.stage import current_version, read_stage, stored, write_stage
 from skyfare.plans.segments import FARE_SEGMENTS_SQL, fare_segments_job, segments_by_year_job
@@ -124,6 +125,26 @@ def content_tag(rows: DataFrame) -> str:
     return hashlib.sha1(f"{n}:{h}".encode("utf-8")).hexdigest()[:12]
 
 
+def tuned_folder(train: DataFrame, base: str) -> str:
+    """Folder of the model tuned on exactly these training rows."""
+    return f"{base}/tuned-{content_tag(train)}"
+
+
+def serving_location(segments: DataFrame, base: str) -> str:
+    """Stage that names the model in service for this state of the segments."""
+    return f"{base}/serving-{content_tag(segments)}"
+
+
+def publish_model(spark: SparkSession, folder: str, serving: str) -> None:
+    """Put the saved model of ``folder`` into service; earlier ones stay on storage."""
+    write_stage(spark.range(1).select(F.lit(folder).alias("folder")), serving)
+
+
+def serving_model(spark: SparkSession, serving: str) -> PipelineModel:
+    """Load the model in service."""
+    return PipelineModel.load(read_stage(spark, serving, "folder string").first()["folder"] + "/model")
+
+
 def tuned_model(spark: SparkSession, train: DataFrame, base: str, seed: int = DEFAULT_SEED,
                 n_iter: int = SR.DEFAULT_ITERATIONS, folds: int = SR.DEFAULT_FOLDS,
                 reuse: bool = True) -> tuple[PipelineModel, DataFrame]:
@@ -135,7 +156,7 @@ def tuned_model(spark: SparkSession, train: DataFrame, base: str, seed: int = DE
     The search table is written after the model, so its presence marks a
     complete save.
     """
-    base = f"{base}/tuned-{content_tag(train)}"
+    base = tuned_folder(train, base)
     if reuse:
         loaded = _load_tuned(spark, base)
         if loaded is not None:
@@ -219,13 +240,19 @@ def holdout_error_by_route_job(spark: SparkSession, data_dir: str, seed: int = D
 
 def batch_score_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                     out_root: str | None = None) -> DataFrame:
-    """Price every segment with the saved tuned model, loaded from storage."""
+    """Price every segment with the model in service, loaded from storage.
+
+    The first run over a state of the segments tunes a model and puts it into
+    service; :func:`retrain_after_refresh_job` may replace it by a better one.
+    """
     base = model_base(spark, data_dir, seed, out_root)
     segments = fare_segments_job(spark, data_dir, out_root)
-    train, _ = _stage_split(spark, segments, base, seed)
-    tuned_model(spark, train, base, seed)
-    model = PipelineModel.load(f"{base}/tuned-{content_tag(train)}/model")
-    write_stage(FR.batch_score(model, segments), f"{base}/predictions_all")
+    serving = serving_location(segments, base)
+    if current_version(spark, serving) is None:
+        train, _ = _stage_split(spark, segments, base, seed)
+        tuned_model(spark, train, base, seed)
+        publish_model(spark, tuned_folder(train, base), serving)
+    write_stage(FR.batch_score(serving_model(spark, serving), segments), f"{base}/predictions_all")
     return read_stage(spark, f"{base}/predictions_all", PREDICTION_SCHEMA)
 
 
@@ -261,6 +288,40 @@ def next_quarter_forecast_job(spark: SparkSession, data_dir: str, seed: int = DE
     return forecast_latest(stored(segments_by_year_job(spark, data_dir), f"{base}/segments"), base, seed)
 
 
+def retrained(current: DataFrame, refreshed: DataFrame, base: str, serving: str,
+              seed: int = DEFAULT_SEED) -> DataFrame:
+    """Compare a model of the refreshed segments with one of the current segments.
+
+    Both are tested on the same random fifth of the refreshed segments, and neither
+    learns from a segment with the keys of a test segment.  The candidate goes into
+    service if its error is lower.  Otherwise the model in service stays, or the
+    current one starts to serve if there was none.
+    """
+    spark = refreshed.sparkSession
+    test = stored(_train_and_holdout(refreshed, seed)[1], f"{base}/test")
+    rows = []
+    for name, segments in (("current", current), ("candidate", refreshed)):
+        known = stored(join_groups(segments, test.select(*SEGMENT_KEYS), SEGMENT_KEYS, "left_anti"), f"{base}/{name}")
+        model, _ = tuned_model(spark, known, base, seed)
+        rows.append((name, known.count(), FR.rmse(model.transform(test)).first()["rmse"], tuned_folder(known, base)))
+    better = rows[1][2] is not None and rows[1][2] < rows[0][2]
+    if better or current_version(spark, serving) is None:
+        publish_model(spark, rows[better][3], serving)
+    found = [(name, n, error, (name == "candidate") == better) for name, n, error, _ in rows]
+    return spark.createDataFrame(found, "model string, n_train long, rmse double, serving boolean")
+
+
+def retrain_after_refresh_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                              out_root: str | None = None) -> DataFrame:
+    """Retrain with newly downloaded archives; serve the new model only if it predicts better."""
+    from skyfare.plans.archives import incremental_segment_refresh_job
+
+    current = fare_segments_job(spark, data_dir, out_root)
+    refreshed = incremental_segment_refresh_job(spark, data_dir, out_root)
+    serving = serving_location(current, model_base(spark, data_dir, seed, out_root))
+    return retrained(current, refreshed, model_base(spark, data_dir, seed, out_root, name="retrained"), serving, seed)
+
+
 def archive_to_quotes_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                           out_root: str | None = None) -> DataFrame:
     """Zip downloads to segments, tuned model, holdout prices and request quotes."""

@@ -76,6 +76,30 @@ def test_forecast_learns_from_earlier_quarters_alone(spark, folder, monkeypatch,
     assert PM.forecast_latest(rows.where(latest), scratch).count() == PM.forecast_latest(rows.limit(0), scratch).count() == 0
 
 
+def test_new_model_serves_only_if_it_predicts_better(spark, folder, monkeypatch, scratch):
+    data, _ = folder
+    monkeypatch.setattr(PM.SR, "sample_settings", lambda n, seed: [("mean", 32, 16)])
+    rows = segments_frame(spark, data).cache()
+    serving = f"{scratch}/serving"
+    # Made-up fares: a table that doubles every fare teaches the wrong prices.
+    wrong = rows.withColumn("avg_fare", F.col("avg_fare") * 2)
+    folders = []
+    for current, refreshed, better in ((rows, wrong, True), (wrong.limit(500), rows, True), (rows, rows.where("quarter < 3"), None)):
+        found = {r.model: r for r in PM.retrained(current, refreshed, scratch, serving).collect()}
+        assert set(found) == {"current", "candidate"} and found["current"].serving != found["candidate"].serving
+        lower = found["candidate"].rmse < found["current"].rmse
+        assert found["candidate"].serving == lower and better in (lower, None)
+        test = PM.read_stage(spark, f"{scratch}/test", rows.schema)
+        assert 0.15 < test.count() / refreshed.count() < 0.25
+        known = PM.read_stage(spark, f"{scratch}/current", rows.schema)
+        shared = PM.SEGMENT_KEYS
+        assert known.select(shared).intersect(test.select(shared)).isEmpty()
+        assert found["current"].n_train == known.count()
+        folders.append(PM.read_stage(spark, serving, "folder string").first()["folder"])
+        assert (len(folders) < 2 or folders[-1] != folders[-2]) == lower
+    PM.serving_model(spark, serving).transform(rows).count()
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])
 def test_quote_accuracy_equals_reference_sql(spark, data_root, name):
     assert_same_rows(PQ.quote_accuracy_job(spark, f"{data_root}/{name}"), f"{data_root}/{name}", PQ.QUOTE_ACCURACY_SQL)
