@@ -39,6 +39,11 @@ def times_drawn(ticket: str, resample: str) -> Column:
     return drawn.otherwise(MOST_DRAWS)
 
 
+def _code(*columns: str) -> Column:
+    """A number that stands for these values; counting by numbers is much faster than by text."""
+    return F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+
+
 def _route_prices(tickets: DataFrame) -> DataFrame:
     """Price per route and resample from tickets that count ``drawn`` times.
 
@@ -47,13 +52,12 @@ def _route_prices(tickets: DataFrame) -> DataFrame:
     """
     drawn = F.col("drawn")
     mean = F.sum(F.col("fare") * drawn) / F.sum(F.when(F.col("fare").isNotNull(), drawn))
-    segments = tickets.groupBy("resample", *SEGMENT_KEYS).agg(
+    segments = tickets.groupBy("resample", "route", "segment").agg(
         F.sum(F.col("passengers") * drawn).alias("passengers"), money_round_half_up(mean).alias("avg_fare")
     ).where(in_fare_band())
-    cents = F.sum(F.round(F.col("avg_fare") * 100).cast("decimal(20,0)") * F.col("passengers"))
+    cents = F.sum(F.round(F.col("avg_fare") * 100).cast("long") * F.col("passengers"))
     people = F.sum("passengers")
-    price = F.when(people != 0, cents.cast("double") / people / 100)
-    return segments.groupBy("itinerary", "resample").agg(price.alias("price"))
+    return segments.groupBy("route", "resample").agg(F.when(people != 0, cents / people / 100).alias("price"))
 
 
 def quote_confidence(kept_legs: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
@@ -62,18 +66,20 @@ def quote_confidence(kept_legs: DataFrame, resamples: int = RESAMPLES) -> DataFr
     ``low`` and ``high`` leave out resamples that give the route no price, and are
     NULL if none does.  A route whose weights sum to zero has a row without a price.
     """
-    tickets = kept_legs.select("itin_id", *SEGMENT_KEYS, "passengers", "fare")
+    tickets = kept_legs.select(
+        "itin_id", "passengers", "fare", _code("itinerary").alias("route"), _code(*SEGMENT_KEYS).alias("segment")
+    )
     # Resample 0 is the survey itself.
     numbered = tickets.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
     drawn = F.when(F.col("resample") == 0, 1).otherwise(times_drawn("itin_id", "resample"))
     prices = _route_prices(numbered.withColumn("drawn", drawn).where("drawn > 0"))
     again = F.when(F.col("resample") > 0, F.col("price"))
-    spread = prices.groupBy("itinerary").agg(
+    spread = prices.groupBy("route").agg(
         F.max(F.col("resample") == 0).alias("_surveyed"),
         F.max(F.when(F.col("resample") == 0, F.col("price"))).alias("price"),
         F.percentile(again, F.array(F.lit(0.025), F.lit(0.975))).alias("_range"),
     ).where("_surveyed")
-    sizes = tickets.groupBy("itinerary").agg(F.count(F.lit(1)).alias("itineraries"))
-    return spread.join(sizes, "itinerary").select(
+    sizes = kept_legs.groupBy("itinerary").agg(F.count(F.lit(1)).alias("itineraries"))
+    return spread.join(sizes.withColumn("route", _code("itinerary")), "route").select(
         "itinerary", "itineraries", "price", F.col("_range")[0].alias("low"), F.col("_range")[1].alias("high")
     )
