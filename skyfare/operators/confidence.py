@@ -69,6 +69,10 @@ def quote_confidence(kept_legs: DataFrame, resamples: int = RESAMPLES) -> DataFr
     tickets = kept_legs.select(
         "itin_id", "passengers", "fare", _code("itinerary").alias("route"), _code(*SEGMENT_KEYS).alias("segment")
     )
+    # Every ticket becomes hundreds of rows, so even a small table is worth many tasks.  Ranges keep the
+    # tickets of a segment together, to be summed before the shuffle, and cut up a segment with very many.
+    tasks = int(kept_legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tickets = tickets.repartitionByRange(tasks, "segment", "itin_id")
     # Resample 0 is the survey itself.
     numbered = tickets.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
     drawn = F.when(F.col("resample") == 0, 1).otherwise(times_drawn("itin_id", "resample"))
