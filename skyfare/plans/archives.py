@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from skyfare.operators.medians import join_groups
 from skyfare.operators.segments import fare_segments
 from skyfare.schemas import LEG_SCHEMA, SEGMENT_SCHEMA, TICKET_SCHEMA
 from skyfare.sources import archives as Z
@@ -101,7 +102,12 @@ def land_archives(spark: SparkSession, files: DataFrame, landed_root: str) -> No
     ledger_path = f"{landed_root}/ledger"
     ledger = _read_or_none(spark, ledger_path)
     fresh = files if ledger is None else files.join(ledger.select("path"), "path", "left_anti")
-    fresh = fresh.select("path", "modification_time", "length", "content").where(Z.readable("path", "content"))
+    fresh = fresh.select("path", "modification_time", "length", "content", F.xxhash64("content").alias("copy"))
+    # Every archive is tested once, and the three writes below read only those that passed.
+    passed = stored(fresh.where(Z.readable("path", "content")).select("path", "copy"), f"{landed_root}/readable")
+    if passed.isEmpty():
+        return
+    fresh = join_groups(fresh, passed, ["path", "copy"], "left_semi").drop("copy")
 
     for kind, rows, table in (
         ("ticket", Z.ticket_rows, "tickets"),
