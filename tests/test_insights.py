@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyfare.operators import confidence
 from skyfare.operators.confidence import quote_confidence, times_drawn
 from skyfare.operators.medians import exact_medians
 from skyfare.plans import insights as PI
@@ -81,3 +82,22 @@ def test_every_priced_route_has_a_range(spark, tiny):
         assert r.price == pytest.approx(prices[route])
         assert r.low is None or r.low <= r.high
         assert r.itineraries > 1 or r.low == r.price == r.high
+
+
+def test_resampled_prices_do_not_depend_on_tasks_and_stay_few(spark, monkeypatch):
+    rows = [(i, f"R{i % 400 % 37}", i % 4, "Q1", "X", 500.0, 1, 2, 1 + i % 3, 90.0 + i * 7 % 300) for i in range(4000)]
+    legs = spark.createDataFrame(rows, KEPT).repartition(3)
+    parts, resampled = [], confidence._resampled
+    monkeypatch.setattr(confidence, "_resampled", lambda *args: parts.append(resampled(*args)) or parts[-1])
+    found, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for tasks in (1, 7):
+            spark.conf.set("spark.sql.shuffle.partitions", str(tasks))
+            found.append({r.itinerary: r for r in quote_confidence(legs, 500).collect()})
+            # What is shuffled again: a row per route, and a row per resample only at the borders of tasks.
+            assert parts[-1].count() <= 37 + 2 * tasks * 501
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    one, many = found
+    assert len(one) == 37 and set(one) == set(many)
+    assert all(many[k][1:] == pytest.approx(r[1:]) for k, r in one.items())
