@@ -14,6 +14,7 @@ from skyfare.model import features as FT
 from skyfare.model import forest as FR
 from skyfare.model import search as SR
 from skyfare.model import split as SP
+from skyfare.model import trees
 from skyfare.model.trees import Forest, Nodes, grow_tree
 from skyfare.plans.segments import segments_frame
 from skyfare.schemas import SEGMENT_KEYS
@@ -240,3 +241,14 @@ def test_category_vocabulary_matches_reference_sql(spark, data_root, folder, coa
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_only_the_smaller_side_of_a_split_is_summed_again(monkeypatch):
+    draw, summed, sums = np.random.default_rng(3), [], trees._summed
+    x = np.stack([draw.integers(0, 50, 20_000), draw.integers(0, 500, 20_000)], axis=1).astype(float)
+    label = 10.0 * x[:, 0] + 300.0 * (x[:, 1] % 40 == 0) + draw.random(20_000)
+    monkeypatch.setattr(trees, "_summed", lambda key, *rest: summed.append(len(key)) or sums(key, *rest))
+    nodes = grow_tree(x, label, np.ones(20_000), 1, 10, 23)
+    assert summed[0] == 20_000 and max(summed[1:]) <= 10_000 and len(summed) == 11
+    found = Forest(nodes, np.array([0]), 1, 10).predict(x, [1], [10])[:, 0, 0]
+    assert found.mean() == pytest.approx(label.mean()) and np.std(label - found) < 0.2 * np.std(label)
