@@ -26,6 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skyfare.schemas import LEG_SCHEMA
 from skyfare.sources import archives as Z
 
+#: Archives of a micro-batch.  A large archive is unzipped by few tasks, so several keep a cluster busy.
+FILES_PER_BATCH = 32
+
 LISTING_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType(), True),
@@ -36,7 +39,7 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
-def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Archives landing in ``folder``, oldest first, as a binary-file stream."""
     schema = T.StructType(
         [
@@ -56,7 +59,7 @@ def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return Z.normalize_listing(stream)
 
 
-def listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Archive listings stored as Parquet files in ``folder``, oldest file first."""
     return (
         spark.readStream.schema(LISTING_SCHEMA)

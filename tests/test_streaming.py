@@ -116,3 +116,11 @@ def test_binary_file_stream_reads_a_download_folder(spark, scratch, fmt):
     AI.start_archive_ingest(AI.archive_file_stream(spark, folder), out, ckpt).awaitTermination()
     rows = AI.ingested_coupons(spark, out).collect()
     assert len(rows) == 1 and rows[0].origin == "AAA" and rows[0].passengers == 1
+
+
+def test_archives_that_wait_are_unzipped_together(spark, tiny, scratch):
+    listing = read_table(spark, tiny, "survey_archives").select("path", "modification_time", "length", "content")
+    listing.repartitionByRange(6, "path").write.parquet(f"{scratch}/in")
+    AI.start_archive_ingest(AI.listing_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    batches = spark.read.parquet(f"{scratch}/out/coupons").groupBy("batch_id").agg(F.countDistinct("path").alias("archives")).collect()
+    assert len(batches) == 1 and batches[0].archives > 1
