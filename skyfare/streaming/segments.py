@@ -3,37 +3,31 @@
 Tickets are complete before the stream starts; legs arrive in any order and
 batch sizes, repeats included.  The batch definition keeps, per itinerary,
 the leg with the lowest ``seq_num`` (then lowest fare) and aggregates those
-kept legs.  A later leg can displace the kept one, so the stream keeps the
-current choice per itinerary as state and emits *changes*:
-
-1. Each leg joins the lowest fare of its itinerary (a stream-static join
-   against a per-itinerary fare table written once when the stream starts).
-2. ``applyInPandasWithState``, keyed by itinerary, keeps the best leg seen.
-   When a batch improves it, the state emits a retraction of the old leg
-   (sign -1) and an insertion of the new one (sign +1); repeats and worse
-   legs emit nothing.
-3. ``foreachBatch`` aggregates the changes by segment key and adds them to
-   the group totals of the previous batch, writing a new version of the
-   totals per batch id.  Fare sums are exact decimals, so a retraction
-   cancels its insertion exactly.
+kept legs.  A later leg can displace the kept one, so the choices made so far
+are a table beside the totals, and each batch works out its *changes*:
+
+1. The legs of the batch join the lowest fare of their itinerary (a table
+   written once when the stream starts) and are reduced to the best one each.
+2. Where that is better than the best one of all earlier batches, the leg is
+   written to the table of kept legs, together with the one it displaces.
+   Repeats and worse legs change nothing.
+3. The displaced legs are taken out of the group totals of the previous batch
+   and the new ones added, in a new version of the totals per batch id.  Fare
+   sums are exact decimals, so a retraction cancels its insertion exactly.
 
 Replaying a batch after a failure reads the same previous version and
-rewrites the same new one, and the state store replays its own changes, so
-nothing is counted twice.  Segments are read from the newest version:
+rewrites the same new one, and of the kept legs it sees only those of earlier
+batches, so nothing is counted twice.  Segments are read from the newest version:
 groups with itineraries left, mean fare rounded half-up to cents, inside
 the fare band.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from skyfare.functions.numbers import money_round_half_up
@@ -62,68 +56,32 @@ KEPT_FIELDS = [
     ("distance_group", T.IntegerType()),
     ("coupon_geo_type", T.IntegerType()),
 ]
-STATE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in KEPT_FIELDS])
-DELTA_SCHEMA = T.StructType(
-    [T.StructField("itin_id", T.LongType(), True), T.StructField("sign", T.IntegerType(), False)]
-    + [T.StructField(n, t, True) for n, t in KEPT_FIELDS]
-)
 KEPT_NAMES = [n for n, _ in KEPT_FIELDS]
+_LEG = T.StructType([T.StructField(n, t, True) for n, t in KEPT_FIELDS])
+KEPT_SCHEMA = T.StructType([
+    T.StructField("itin_id", T.LongType()), T.StructField("old", _LEG), T.StructField("leg", _LEG), T.StructField("version", T.LongType()),
+])
 
 
-def _clean(v):
-    """A pandas cell as a plain Python value, with NaN read as NULL."""
-    if v is None or (isinstance(v, float) and v != v):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def _order_key(row: tuple) -> tuple:
-    # NULLs sort first inside each field, matching Spark's struct ordering.
-    return tuple((v is not None, v if v is not None else 0) for v in row)
-
+def best_legs(legs: DataFrame, fares: DataFrame) -> DataFrame:
+    """The best leg of every itinerary among raw leg rows, as ``leg``."""
+    with_fare = eligible_legs(typed_legs(legs)).join(fares, "itin_id", "left")
+    fields = with_fare.withColumns({"seq_missing": F.col("seq_num").isNull(), "fare_missing": F.col("fare").isNull()})
+    return fields.groupBy("itin_id").agg(F.min(F.struct(*KEPT_NAMES)).alias("leg"))
 
-OUTPUT_NAMES = DELTA_SCHEMA.fieldNames()
 
+def better_legs(found: DataFrame, kept: DataFrame) -> DataFrame:
+    """Itineraries whose leg in ``found`` is better than all they have in ``kept``, with that one as ``old``."""
+    both = found.select("itin_id", "leg", F.lit(True).alias("new")).union(kept.select("itin_id", "leg", F.lit(False)))
+    best = both.groupBy("itin_id").agg(
+        F.min(F.when(~F.col("new"), F.col("leg"))).alias("old"), F.min(F.when(F.col("new"), F.col("leg"))).alias("leg"))
+    return best.where(F.col("leg").isNotNull() & (F.col("old").isNull() | (F.col("leg") < F.col("old"))))
 
-def keep_best_leg(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Stateful step per itinerary: keep the best leg, emit retract/insert on change.
 
-    Groups hold a few rows, so the per-call cost is in pandas overhead: the
-    rows are read as plain column lists and the output is built from a dict
-    of lists, which keeps a call well under a millisecond.
-    """
-    best, best_key = None, None
-    for pdf in batches:
-        columns = [pdf[c].tolist() for c in KEPT_NAMES]
-        for row in zip(*columns):
-            cand = tuple(_clean(v) for v in row)
-            cand_key = _order_key(cand)
-            if best is None or cand_key < best_key:
-                best, best_key = cand, cand_key
-    old = tuple(_clean(v) for v in state.get) if state.exists else None
-    if best is None or (old is not None and _order_key(old) <= best_key):
-        return
-    state.update(best)
-    itin = _clean(key[0])
-    rows = ([(itin, -1, *old)] if old is not None else []) + [(itin, 1, *best)]
-    yield pd.DataFrame({name: [r[k] for r in rows] for k, name in enumerate(OUTPUT_NAMES)})
-
-
-def leg_changes(legs_stream: DataFrame, fares: DataFrame) -> DataFrame:
-    """Retract/insert changes of the kept leg per itinerary, from raw leg rows."""
-    eligible = eligible_legs(typed_legs(legs_stream))
-    with_fare = eligible.join(fares, "itin_id", "left").select(
-        "itin_id",
-        F.col("seq_num").isNull().alias("seq_missing"),
-        "seq_num",
-        F.col("fare").isNull().alias("fare_missing"),
-        "fare",
-        "itinerary", "quarter", "rp_carrier", "fare_class", "passengers",
-        "distance", "distance_group", "coupon_geo_type",
-    )
-    return with_fare.groupBy("itin_id").applyInPandasWithState(
-        keep_best_leg, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def _changes(better: DataFrame) -> DataFrame:
+    """Displaced legs with ``sign`` -1 and new ones with 1."""
+    signed = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(leg).alias("leg")) for sign, leg in ((-1, "old"), (1, "leg"))])
+    return better.select(F.explode(signed).alias("c")).where("c.leg IS NOT NULL").select("c.sign", "c.leg.*")
 
 
 TOTALS_COLUMNS = ["passengers", "passenger_rows", "fare_sum", "fares", "itineraries"]
@@ -192,23 +150,27 @@ def start_segment_stream(legs_stream: DataFrame, tickets: DataFrame, out_dir: st
     # The static side is reduced once and stored, so micro-batches join a small
     # table instead of re-aggregating every ticket on each trigger.
     fares = stored(lowest_fares(tickets), f"{out_dir}/fares")
-    totals_dir = f"{out_dir}/totals"
+    totals_dir, kept_dir = f"{out_dir}/totals", f"{out_dir}/kept"
 
-    def apply_changes(changes: DataFrame, batch_id: int) -> None:
-        delta = _delta_totals(changes)
-        merged = _merge_totals(latest_totals(spark, totals_dir, before=batch_id), delta)
+    def write_version(rows: DataFrame, path: str, batch_id: int) -> None:
         (
-            merged.where(F.col("itineraries") != 0)
-            .withColumn("version", F.lit(batch_id))
+            rows.withColumn("version", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("version")
-            .parquet(totals_dir)
+            .parquet(path)
         )
 
-    writer = leg_changes(legs_stream, fares).writeStream.foreachBatch(apply_changes).option(
-        "checkpointLocation", checkpoint
-    )
+    def apply_legs(legs: DataFrame, batch_id: int) -> None:
+        # An empty table to begin with, so that the first batch is no special case.
+        spark.createDataFrame([], KEPT_SCHEMA).write.mode("append").partitionBy("version").parquet(kept_dir)
+        kept = spark.read.schema(KEPT_SCHEMA).parquet(kept_dir)
+        write_version(better_legs(best_legs(legs, fares), kept.where(F.col("version") < batch_id)), kept_dir, batch_id)
+        changed = spark.read.schema(KEPT_SCHEMA).parquet(kept_dir).where(F.col("version") == batch_id)
+        merged = _merge_totals(latest_totals(spark, totals_dir, before=batch_id), _delta_totals(_changes(changed)))
+        write_version(merged.where(F.col("itineraries") != 0), totals_dir, batch_id)
+
+    writer = legs_stream.writeStream.foreachBatch(apply_legs).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -124,3 +124,13 @@ def test_archives_that_wait_are_unzipped_together(spark, tiny, scratch):
     AI.start_archive_ingest(AI.listing_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     batches = spark.read.parquet(f"{scratch}/out/coupons").groupBy("batch_id").agg(F.countDistinct("path").alias("archives")).collect()
     assert len(batches) == 1 and batches[0].archives > 1
+
+
+def test_only_better_legs_displace_kept_ones(spark):
+    rows = lambda legs: spark.createDataFrame(
+        [(i, (seq is None, seq, False, fare)) for i, seq, fare in legs],
+        "itin_id long, leg struct<seq_missing: boolean, seq_num: int, fare_missing: boolean, fare: double>")
+    kept = rows([(1, 2, 90.0), (1, 3, 10.0), (2, 1, 90.0), (3, None, 90.0), (5, 1, 1.0)])
+    found = rows([(1, 1, 99.0), (2, 1, 90.0), (3, 4, 95.0), (4, 7, 80.0)])
+    got = {r.itin_id: (r.old and r.old.seq_num, r.old and r.old.fare, r.leg.seq_num) for r in SS.better_legs(found, kept).collect()}
+    assert got == {1: (2, 90.0, 1), 3: (None, 90.0, 4), 4: (None, None, 7)}
