@@ -192,6 +192,22 @@ def test_smaller_forests_are_parts_of_a_larger_one(fitted):
     assert [row[8] for row in got] == pytest.approx([r.prediction for r in forest.transform(rows).collect()])
 
 
+def test_search_grows_no_tree_deeper_than_a_setting_asks(fitted):
+    train, _, _, _ = fitted
+    tried = [(6, 2), (4, 5), (2, 3)]
+    depths = SR.tree_depths(tried)
+    assert depths == [5, 5, 5, 5, 2, 2]
+    grown = FR.fare_pipeline("mean", 6, 5, 42, tree_depths=depths).fit(train)
+    assert [depth for _, depth, _ in SR.forest_summary(grown)] == depths
+    # The errors are those of forests fitted one by one.
+    rows = SP.assign_folds(train, 5, 42).cache()
+    found = SR.fold_errors(rows, 1, "median", tried)
+    assert set(found) == {("median", *pair) for pair in tried}
+    for (_, count, depth), error in found.items():
+        single = FR.forest_fit(rows.where("fold != 1"), "median", count, depth, 42)
+        assert error == pytest.approx(FR.rmse(single.transform(rows.where("fold = 1"))).first().rmse)
+
+
 def test_trees_are_cut_and_averaged():
     """Two trees made by hand: one split at 2 and then by category 7, and a single leaf."""
     nodes = Nodes(np.array([0, 1, 0, 0, 0, 0]), np.array([2.0, 7, np.inf, np.inf, np.inf, np.inf]),
