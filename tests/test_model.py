@@ -268,3 +268,11 @@ def test_only_the_smaller_side_of_a_split_is_summed_again(monkeypatch):
     assert summed[0] == 20_000 and max(summed[1:]) <= 10_000 and len(summed) == 11
     found = Forest(nodes, np.array([0]), 1, 10).predict(x, [1], [10])[:, 0, 0]
     assert found.mean() == pytest.approx(label.mean()) and np.std(label - found) < 0.2 * np.std(label)
+
+
+def test_rows_of_the_last_level_are_not_summed(monkeypatch):
+    draw, summed, sums = np.random.default_rng(4), [], trees._summed
+    x = np.stack([draw.integers(0, 9, 500), draw.integers(0, 5, 500)], axis=1).astype(float)
+    monkeypatch.setattr(trees, "_summed", lambda key, *rest: summed.append(len(key)) or sums(key, *rest))
+    nodes = grow_tree(x, 10.0 * x[:, 0] + x[:, 1], np.ones(500), 1, 2, 2)
+    assert trees.depth_of(nodes) == 2 and summed[0] == 500 and summed[1] > 0 and sum(summed[2:]) == 0
