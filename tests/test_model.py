@@ -179,6 +179,16 @@ def test_tree_takes_the_best_of_all_splits(seed):
         assert forest.predict(x[drawn], [1], [depth])[:, 0, 0] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_of_equally_good_splits_the_first_counts(seed):
+    draw = np.random.default_rng(seed)
+    side = draw.integers(0, 2, 3000).astype(float)
+    # The third column parts the rows as the first one does, from the other side.
+    x = np.column_stack([side, draw.integers(0, 40, 3000), 1 - side, draw.integers(0, 300, 3000)])
+    nodes = grow_tree(x, 90 * side + x[:, 1] + 200 * draw.random(3000), draw.poisson(1.0, 3000), 2, 9, 23)
+    assert 0 in nodes.feature[nodes.left != np.arange(len(nodes.left))] and 2 not in nodes.feature
+
+
 def test_smaller_forests_are_parts_of_a_larger_one(fitted):
     train, holdout, model, _ = fitted
     *stages, forest = model.stages
