@@ -24,11 +24,10 @@ the fare band.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from skyfare.functions.numbers import money_round_half_up
 from skyfare.operators.legs import eligible_legs, lowest_fares
@@ -36,6 +35,7 @@ from skyfare.operators.segments import FARE_BAND_HIGH, FARE_BAND_LOW
 from skyfare.schemas import SEGMENT_KEYS, SEGMENT_SCHEMA
 from skyfare.sources.stage import stored
 from skyfare.sources.tables import typed_legs
+from skyfare.streaming.versions import newest_version, write_version
 
 # Exact type of fare sums: a fare has at most six decimals.
 FARE_SUM_TYPE = T.DecimalType(38, 8)
@@ -84,63 +84,34 @@ def _changes(better: DataFrame) -> DataFrame:
     return better.select(F.explode(signed).alias("c")).where("c.leg IS NOT NULL").select("c.sign", "c.leg.*")
 
 
-TOTALS_COLUMNS = ["passengers", "passenger_rows", "fare_sum", "fares", "itineraries"]
+TOTALS = {"passengers": "long", "passenger_rows": "long", "fare_sum": FARE_SUM_TYPE, "fares": "long", "itineraries": "long"}
 
 
-def _delta_totals(changes: DataFrame) -> DataFrame:
+def _leg_totals(changes: DataFrame) -> DataFrame:
+    """What each changed leg adds to the totals of its group."""
     s = F.col("sign")
-    has_fare = F.col("fare").isNotNull()
-    return changes.groupBy(*SEGMENT_KEYS).agg(
-        F.sum(F.when(F.col("passengers").isNotNull(), s * F.col("passengers"))).cast("long").alias("passengers"),
-        F.sum(F.when(F.col("passengers").isNotNull(), s)).cast("long").alias("passenger_rows"),
-        F.sum(F.when(has_fare, s.cast(FARE_SUM_TYPE) * F.col("fare").cast(FARE_SUM_TYPE))).cast(FARE_SUM_TYPE)
-        .alias("fare_sum"),
-        F.sum(F.when(has_fare, s)).cast("long").alias("fares"),
-        F.sum(s).cast("long").alias("itineraries"),
-    )
-
-
-def _null_safe_keys(a: DataFrame, b: DataFrame) -> Column:
-    cond = None
-    for k in SEGMENT_KEYS:
-        c = a[k].eqNullSafe(b[k])
-        cond = c if cond is None else cond & c
-    return cond
+    has_passengers, has_fare = F.col("passengers").isNotNull(), F.col("fare").isNotNull()
+    adds = {
+        "passengers": F.when(has_passengers, s * F.col("passengers")),
+        "passenger_rows": F.when(has_passengers, s),
+        "fare_sum": F.when(has_fare, s.cast(FARE_SUM_TYPE) * F.col("fare").cast(FARE_SUM_TYPE)),
+        "fares": F.when(has_fare, s),
+        "itineraries": s,
+    }
+    return changes.select(*SEGMENT_KEYS, *[adds[c].cast(kind).alias(c) for c, kind in TOTALS.items()])
 
 
-def _merge_totals(previous: DataFrame | None, delta: DataFrame) -> DataFrame:
-    if previous is None:
-        return delta
-    p = previous.alias("p")
-    d = delta.alias("d")
-    joined = p.join(d, _null_safe_keys(p, d), "full_outer")
-    keys = [F.coalesce(F.col(f"p.{k}"), F.col(f"d.{k}")).alias(k) for k in SEGMENT_KEYS]
-    zero = {"fare_sum": F.lit(0).cast(FARE_SUM_TYPE)}
-    sums = [
-        (F.coalesce(F.col(f"p.{c}"), zero.get(c, F.lit(0))) + F.coalesce(F.col(f"d.{c}"), zero.get(c, F.lit(0))))
-        .cast(FARE_SUM_TYPE if c == "fare_sum" else "long").alias(c)
-        for c in TOTALS_COLUMNS
-    ]
-    return joined.select(*keys, *sums)
+def merged_totals(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Group totals after the changes; both are added up by one aggregate, so they are shuffled once."""
+    rows = _leg_totals(changes)
+    if previous is not None:
+        rows = previous.unionByName(rows)
+    return rows.groupBy(*SEGMENT_KEYS).agg(*[F.sum(c).cast(kind).alias(c) for c, kind in TOTALS.items()])
 
 
 def latest_totals(spark: SparkSession, totals_dir: str, before: int | None = None) -> DataFrame | None:
-    """Newest version of the group totals (older than ``before`` if given).
-
-    Versions are partitions of one table, each written by one committed job,
-    so a partition that is visible is complete.
-    """
-    try:
-        table = spark.read.parquet(totals_dir)
-    except AnalysisException:
-        return None
-    versions = table.select("version").distinct()
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return table.where(F.col("version") == newest).drop("version")
+    """Newest version of the group totals (older than ``before`` if given)."""
+    return newest_version(spark, totals_dir, before)
 
 
 def start_segment_stream(legs_stream: DataFrame, tickets: DataFrame, out_dir: str, checkpoint: str,
@@ -152,22 +123,14 @@ def start_segment_stream(legs_stream: DataFrame, tickets: DataFrame, out_dir: st
     fares = stored(lowest_fares(tickets), f"{out_dir}/fares")
     totals_dir, kept_dir = f"{out_dir}/totals", f"{out_dir}/kept"
 
-    def write_version(rows: DataFrame, path: str, batch_id: int) -> None:
-        (
-            rows.withColumn("version", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(path)
-        )
+    # An empty table to begin with, so that the first batch is no special case.
+    spark.createDataFrame([], KEPT_SCHEMA).write.mode("append").partitionBy("version").parquet(kept_dir)
 
     def apply_legs(legs: DataFrame, batch_id: int) -> None:
-        # An empty table to begin with, so that the first batch is no special case.
-        spark.createDataFrame([], KEPT_SCHEMA).write.mode("append").partitionBy("version").parquet(kept_dir)
         kept = spark.read.schema(KEPT_SCHEMA).parquet(kept_dir)
         write_version(better_legs(best_legs(legs, fares), kept.where(F.col("version") < batch_id)), kept_dir, batch_id)
         changed = spark.read.schema(KEPT_SCHEMA).parquet(kept_dir).where(F.col("version") == batch_id)
-        merged = _merge_totals(latest_totals(spark, totals_dir, before=batch_id), _delta_totals(_changes(changed)))
+        merged = merged_totals(latest_totals(spark, totals_dir, before=batch_id), _changes(changed))
         write_version(merged.where(F.col("itineraries") != 0), totals_dir, batch_id)
 
     writer = legs_stream.writeStream.foreachBatch(apply_legs).option("checkpointLocation", checkpoint)

@@ -14,6 +14,7 @@ from skyfare.sources.tables import read_table, read_tickets
 from skyfare.streaming import archive_ingest as AI
 from skyfare.streaming import requests as RQ
 from skyfare.streaming import segments as SS
+from skyfare.streaming.versions import newest_version, write_version
 
 
 def _land(df, folder, files, seed):
@@ -134,3 +135,32 @@ def test_only_better_legs_displace_kept_ones(spark):
     found = rows([(1, 1, 99.0), (2, 1, 90.0), (3, 4, 95.0), (4, 7, 80.0)])
     got = {r.itin_id: (r.old and r.old.seq_num, r.old and r.old.fare, r.leg.seq_num) for r in SS.better_legs(found, kept).collect()}
     assert got == {1: (2, 90.0, 1), 3: (None, 90.0, 4), 4: (None, None, 7)}
+
+
+def test_changed_legs_and_totals_are_added_up_in_one_shuffle(spark):
+    leg = "struct<itinerary: string, quarter: int, rp_carrier: string, fare_class: string, distance: double, " \
+          "distance_group: int, coupon_geo_type: int, passengers: int, fare: double>"
+    first, second = ("A_B", 1, "Q1", None, 500.0, 1, 2), (None, 1, "Q1", "X", None, 1, 2)
+    changes = lambda rows: SS._changes(spark.createDataFrame(rows, f"old {leg}, leg {leg}"))
+    before = SS.merged_totals(None, changes([(None, (*first, 3, 90.25)), (None, (*first, None, None)), (None, (*second, 1, 10.0))]))
+    after = SS.merged_totals(before.localCheckpoint(), changes([((*first, 3, 90.25), (*second, 5, 20.5))]))
+    got = {r.itinerary: (r.passengers, r.passenger_rows, float(r.fare_sum), r.fares, r.itineraries) for r in after.collect()}
+    assert got == {"A_B": (0, 0, 0.0, 0, 1), None: (6, 2, 30.5, 2, 2)}
+    assert after._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange ") == 1
+
+
+def test_finding_the_newest_version_reads_no_rows(spark, scratch):
+    path = f"{scratch}/table"
+    assert newest_version(spark, path) is None
+    for batch in (0, 2, 10):
+        write_version(spark.range(batch, batch + 3), path, batch)
+    ids = lambda before=None: sorted(r.id for r in newest_version(spark, path, before).collect())
+    assert (ids(), ids(10), ids(2)) == ([10, 11, 12], [2, 3, 4], [0, 1, 2])
+    assert newest_version(spark, path, 0) is None
+    spark.sparkContext.setJobGroup("newest", "finding the newest version")
+    newest_version(spark, path)
+    spark.sparkContext.setJobGroup("schema", "reading the schema")
+    spark.read.parquet(path)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    assert len(jobs("newest")) == len(jobs("schema"))
