stream_route_request_counts: keep the counts once, not also as stream state

Symptom: counting requests per route and hour took many CPU seconds for a small table of requests.
Evidence: the stream kept every count twice, in its state and in the table of counts; each batch restored and saved both states, then shuffled and sorted the table again for an anti join.
Fix: the state holds only the requests seen. Each batch adds its new requests to the previous counts in one aggregate, and the newest version is found without reading rows. A stream that is already running needs a new checkpoint and a new output folder, as Spark does not resume a state of other shape.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 511 s, shuffle 0.12 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 135 -> 38 MB; at 6 GB of input CPU 1215 -> 724 s, shuffle 0.80 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.57 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 305 -> 50 MB; with hot keys, at 1 GB of input CPU 870 -> 586 s, shuffle 0.12 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 135 -> 38 MB.

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyfare.functions.numbers import money_round_half_even
 from skyfare.operators.quotes import weighted_price_aggs, with_route_status
+from skyfare.streaming.versions import newest_version, write_version
 
 
 def distinct_requests(requests_stream: DataFrame) -> DataFrame:
@@ -70,63 +71,39 @@ def start_quote_stream(requests_stream: DataFrame, prices: DataFrame, out_dir: s
     return writer.start()
 
 
-def route_hour_counts(requests_stream: DataFrame) -> DataFrame:
-    """Distinct valid requests per route and UTC hour of request time."""
-    ok = distinct_requests(requests_stream).where(F.col("status") == "ok")
+def route_hour_counts(requests: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Valid requests per route and UTC hour of request time, added to ``previous`` counts.
+
+    ``requests`` are rows of :func:`distinct_requests`.
+    """
     # Seconds since 1970 have UTC hours whatever the session's time zone.
     hour = F.timestamp_seconds(F.floor(F.unix_timestamp("requested_at") / 3600) * 3600)
-    return ok.groupBy("itinerary", hour.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("requests")
+    rows = requests.where(F.col("status") == "ok").select(
+        "itinerary", hour.alias("hour_start"), F.lit(1).cast("long").alias("requests")
     )
+    if previous is not None:
+        rows = previous.unionByName(rows)
+    return rows.groupBy("itinerary", "hour_start").agg(F.sum("requests").alias("requests"))
 
 
 def start_route_hour_counts(requests_stream: DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     """Keep per route-hour counts in ``out_dir``, late requests included.
 
-    Changed counts of each micro-batch are merged into a versioned table by
-    ``foreachBatch``; each batch writes its own version from the previous
-    one, so a replayed batch rewrites the same version.
+    The stream's state holds only the requests seen.  ``foreachBatch`` adds the
+    counts of each micro-batch to a versioned table; each batch writes its own
+    version from the previous one, so a replayed batch rewrites the same version.
     """
     spark = requests_stream.sparkSession
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        previous = latest_counts(spark, out_dir, before=batch_id)
-        if previous is None:
-            merged = changed
-        else:
-            kept = previous.join(changed.select("itinerary", "hour_start"), ["itinerary", "hour_start"], "left_anti")
-            merged = kept.unionByName(changed)
-        (
-            merged.withColumn("version", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(out_dir)
-        )
+    def add(new: DataFrame, batch_id: int) -> None:
+        write_version(route_hour_counts(new, latest_counts(spark, out_dir, before=batch_id)), out_dir, batch_id)
 
-    writer = (
-        route_hour_counts(requests_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = distinct_requests(requests_stream).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def latest_counts(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
     """Newest version of the route-hour counts (older than ``before`` if given)."""
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        table = spark.read.parquet(out_dir)
-    except AnalysisException:
-        return None
-    versions = table.select("version").distinct()
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return table.where(F.col("version") == newest).drop("version")
+    return newest_version(spark, out_dir, before)

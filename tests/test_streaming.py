@@ -70,6 +70,26 @@ def test_route_hour_counts_include_late_rows(spark, odd, scratch):
     assert _sorted(got.select(*want.columns)) == _sorted(want)
 
 
+def test_route_hour_counts_keep_only_seen_requests_as_state(spark, scratch):
+    # Made-up requests: copies within and between batches, a late one, and texts that name no route.
+    batches = [
+        [(1, "aaa bbb", 10), (1, "aaa bbb", 10), (2, "AAA BBB", 3700), (3, None, 20)],
+        [(4, "aaa bbb", 30), (2, "AAA BBB", 3700), (5, "aaa", 40), (6, "ccc ddd", 7300)],
+        [(1, "aaa bbb", 10), (3, None, 20)],
+    ]
+    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    for rows in batches:
+        frame = spark.createDataFrame(rows, "request_id long, request string, at long")
+        frame.select("request_id", "request", F.timestamp_seconds("at").alias("requested_at")).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema("request_id long, request string, requested_at timestamp").parquet(landing)
+        query = RQ.start_route_hour_counts(stream, out, ckpt)
+        query.awaitTermination()
+    assert len(query.lastProgress["stateOperators"]) == 1
+    got = {(r.itinerary, r.hour): r.requests
+           for r in RQ.latest_counts(spark, out).withColumn("hour", F.unix_timestamp("hour_start") / 3600).collect()}
+    assert got == {("AAA_BBB", 0): 2, ("AAA_BBB", 1): 1, ("CCC_DDD", 2): 1}
+
+
 def test_archive_ingest_processes_each_file_once(spark, tiny, scratch):
     import pandas as pd
 
