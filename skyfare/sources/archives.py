coupon_csv_scan: bind CSV fields in code short enough for Java to compile

Symptom: reading coupon lines from the zip downloads took about 0.2 ms of CPU per line, nearly all in the JVM.
Evidence: one core took 1.2 s to split and check 8,635 lines and 4.1 s to also bind and type them. The code Spark made for that has a method of 14,907 bytes; Java never compiles methods over 8,000 bytes, so it ran interpreted.
Fix: each field is looked up once by the position of its header name, and empty text becomes NULL in a step of its own. The largest method now has 6,750 bytes. Ticket lines are bound by the same code.
Effect: at 1 GB of input CPU 552 -> 311 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 55 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2474 -> 1037 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 219 -> 74 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 480 -> 308 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 45 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -329,12 +329,13 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 
 def _bind(records: DataFrame, names: dict[str, str]) -> DataFrame:
-    def field(header_name: str) -> Column:
-        pos = F.array_position(F.col("header_fields"), header_name)
-        value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-        return F.when(value != "", value)
-
-    return records.select("path", *[field(h).alias(c) for c, h in names.items()])
+    # Each value is looked up once, in short expressions: Java never compiles a method of more than
+    # 8,000 bytes, and the code made for these rows would run interpreted.
+    values = records.select(
+        "path",
+        *[F.get("fields", (F.array_position("header_fields", h) - 1).cast("int")).alias(c) for c, h in names.items()],
+    )
+    return values.select("path", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in names])
 
 
 def coupon_rows(records: DataFrame) -> DataFrame:

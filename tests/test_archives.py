@@ -215,3 +215,20 @@ def test_field_pattern_counts_trailing_empty_field(spark, pattern):
     df = spark.createDataFrame([("a,b,",), ('"x,y",,z',), ("",)], "line string")
     got = [list(r[0]) for r in df.select(Z.split_csv_fields(F.col("line"))).collect()]
     assert got == [["a", "b", ""], ["x,y", "", "z"], [""]]
+
+
+def test_fields_bind_to_the_first_header_of_their_name(spark):
+    # Made-up records: an absent, a repeated and an empty column, and a header without names.
+    records = spark.createDataFrame(
+        [("a", ["X", "Y", "X"], ["1", "", "3"]), ("b", ["Y"], ["2"]), ("c", [""], [""])],
+        "path string, header_fields array<string>, fields array<string>")
+    got = sorted(tuple(r) for r in Z._bind(records, {"x": "X", "y": "Y"}).collect())
+    assert got == [("a", "1", None), ("b", None, "2"), ("c", None, None)]
+
+
+@pytest.mark.parametrize("rows", [Z.coupon_rows, Z.ticket_rows])
+def test_code_made_for_typed_lines_is_short_enough_to_be_compiled(spark, scratch, rows, capsys):
+    Z.zip_csv_lines(_made_up_archives(spark)).write.parquet(f"{scratch}/lines")
+    rows(Z.csv_records(spark.read.parquet(f"{scratch}/lines"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
